@@ -78,8 +78,8 @@ class Settings:
     max_tender_gap: int = 1
     # Earlier costs below this are treated as noise.
     min_cost: int = 100
-    # Time bucket that splits one order's history into independent tasks.
-    history_bucket: str = "HOUR"
+    # Width of the time slots that split one order's history into independent tasks.
+    history_bucket_seconds: int = 3600
 
     @property
     def award_fleet_ids(self) -> tuple[str, ...]:

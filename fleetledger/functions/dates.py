@@ -31,8 +31,13 @@ def ntz_literal(text: str) -> Column:
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 of a TIMESTAMP_NTZ, independent of time zone."""
-    return F.timestamp_diff("SECOND", ntz_literal("1970-01-01 00:00:00"), ts)
+    """Whole seconds since 1970-01-01 of a TIMESTAMP_NTZ wall-clock time.
+
+    Built from the date and time-of-day fields, so no session time zone (and
+    no daylight-saving shift) enters the arithmetic.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def audit_timestamp(day: Column, time_text: Column) -> Column:

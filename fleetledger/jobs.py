@@ -321,3 +321,91 @@ def orphan_reference_check(spark: SparkSession, location: str) -> DataFrame:
 def operational_table_validation(spark: SparkSession, location: str) -> DataFrame:
     from fleetledger.sources.validation import operational_table_validation as validate
     return validate(spark, location)
+
+
+# Exchange, publishing and incremental maintenance
+
+def dimension_csv_roundtrip(spark: SparkSession, location: str) -> DataFrame:
+    """Write routes and carriers as reporting-tool CSV and read routes back."""
+    from fleetledger.sources.csv import read_dimension_csv, write_dimension_csv
+    from fleetledger.sources.schemas import TABLE_SCHEMAS
+    from fleetledger.sources.storage import shared_folder
+
+    t = _t(spark, location)
+    folder = shared_folder(spark, "dimension-csv")
+    write_dimension_csv(t.routes, f"{folder}/routes")
+    write_dimension_csv(t.carrier_master, f"{folder}/carrier_master")
+    return read_dimension_csv(spark, f"{folder}/routes", TABLE_SCHEMAS["routes"])
+
+
+def fleet_balance_batch_run(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                            output_location: str | None = None) -> DataFrame:
+    from fleetledger.plans.batch_run import fleet_balance_batch_run as run
+    from fleetledger.sources.storage import shared_folder
+
+    return run(spark, location, output_location or shared_folder(spark, "balance-run"), cfg)
+
+
+def order_balance_upsert(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                         published: str | None = None) -> DataFrame:
+    from fleetledger.plans.incremental import order_balance_upsert as upsert
+    from fleetledger.sources.storage import shared_folder
+
+    table = upsert(spark, _t(spark, location), published or shared_folder(spark, "balance-fact"), cfg)
+    return table.select("order_id", "year_month", "alternative_cost", "cost_balance_source_key", "cost_balance")
+
+
+def rates_incremental_refresh(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                              published: str | None = None) -> DataFrame:
+    from fleetledger.plans.incremental import rates_incremental_refresh as refresh
+    from fleetledger.sources.storage import shared_folder
+
+    return refresh(spark, _t(spark, location), published or shared_folder(spark, "route-rates"), cfg)
+
+
+def audit_log_dedup_ingest(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
+    from fleetledger.plans.incremental import audit_log_dedup_ingest as ingest
+    from fleetledger.sources.storage import shared_folder
+
+    t = _t(spark, location)
+    return ingest(spark, t.change_header, t.change_position, table or shared_folder(spark, "audit-changes"))
+
+
+# Streaming
+
+def _stream_folders(spark: SparkSession, purpose: str, state: str | None, checkpoint: str | None):
+    from fleetledger.sources.storage import shared_folder
+
+    if state and checkpoint:
+        return state, checkpoint
+    root = shared_folder(spark, purpose)
+    return state or f"{root}/state", checkpoint or f"{root}/checkpoint"
+
+
+def stream_current_carrier(spark: SparkSession, location: str, state: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    from fleetledger.sources.tables import table_path
+    from fleetledger.streaming.state_tables import stream_current_carrier as run
+
+    state, checkpoint = _stream_folders(spark, "current-carrier", state, checkpoint)
+    return run(spark, table_path(location, "change_position"), _t(spark, location).change_header, state, checkpoint)
+
+
+def stream_latest_tender_type(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                              state: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    from fleetledger.sources.tables import table_path
+    from fleetledger.streaming.state_tables import stream_latest_tender_type as run
+
+    state, checkpoint = _stream_folders(spark, "latest-tender", state, checkpoint)
+    return run(spark, table_path(location, "transport_order_change_log"), state, checkpoint, cfg)
+
+
+def stream_route_charge_totals(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                               state: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    from fleetledger.sources.tables import table_path
+    from fleetledger.streaming.state_tables import stream_route_charge_totals as run
+
+    t = _t(spark, location)
+    state, checkpoint = _stream_folders(spark, "route-charges", state, checkpoint)
+    return run(spark, table_path(location, "freight_order_charges"), t.transport_orders, t.routes, state,
+               checkpoint, cfg)

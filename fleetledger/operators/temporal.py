@@ -64,18 +64,18 @@ def band_match(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_
     return out.drop(lhs["_slot"]).drop(rhs["_slot"])
 
 
-def ordered_scan(df: DataFrame, key: str, ts: str, carry: str | None, bucket: str,
+def ordered_scan(df: DataFrame, key: str, ts: str, carry: str | None, bucket_seconds: int,
                  next_col: str = "next_ts", carried_col: str = "carried") -> DataFrame:
     """Per ``key``, ordered by ``ts`` (unique within a key), add:
 
     * ``next_col``: the next row's ``ts``, NULL on the key's last row;
     * ``carried_col``: the last non-NULL ``carry`` at or before the row.
 
-    Rows are scanned inside ``(key, date_trunc(bucket, ts))``; a summary with
+    Rows are scanned inside ``(key, bucket_seconds-wide time slot)``; a summary with
     one row per key and bucket supplies the first time of the next bucket
     and the value carried in from earlier buckets.
     """
-    b = F.date_trunc(bucket, F.col(ts))
+    b = F.floor(epoch_seconds(F.col(ts)) / F.lit(bucket_seconds))
     rows = df.withColumn("_bucket", b)
     within = Window.partitionBy(key, "_bucket").orderBy(ts)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)

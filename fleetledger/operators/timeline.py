@@ -21,6 +21,7 @@ from fleetledger.functions.dates import audit_timestamp
 from fleetledger.functions.text import contains_any, like_any
 from fleetledger.operators.orders import fleet_orders
 from fleetledger.operators.temporal import band_match, flag, ordered_scan, top_per_key
+from fleetledger.sources.storage import cut_lineage
 from fleetledger.sources.tables import Tables
 
 ORDER_CLASS = "TRANSPORT_ORDER"
@@ -89,7 +90,7 @@ def carrier_windows_with_carrier(carriers: DataFrame, standalone: DataFrame, cfg
     b = _boundaries(carriers, standalone)
     # The carrier set at a boundary may be '' (cleared), which is still a setting.
     marked = b.withColumn("_carry", F.when(F.col("_has_set"), F.struct(F.col("_set_carrier").alias("c"))))
-    scanned = ordered_scan(marked, "order_id", "window_start", "_carry", cfg.history_bucket,
+    scanned = ordered_scan(marked, "order_id", "window_start", "_carry", cfg.history_bucket_seconds,
                            next_col="window_end", carried_col="_in_force")
     return scanned.select("order_id", "window_start", "window_end",
                           F.col("_in_force.c").alias("carrier_in_force"))
@@ -98,7 +99,7 @@ def carrier_windows_with_carrier(carriers: DataFrame, standalone: DataFrame, cfg
 def carrier_windows(carriers: DataFrame, standalone: DataFrame, cfg: Settings) -> DataFrame:
     """Consecutive half-open windows of each order's history."""
     b = _boundaries(carriers, standalone).select("order_id", "window_start")
-    return ordered_scan(b, "order_id", "window_start", None, cfg.history_bucket,
+    return ordered_scan(b, "order_id", "window_start", None, cfg.history_bucket_seconds,
                         next_col="window_end").select("order_id", "window_start", "window_end")
 
 
@@ -159,10 +160,11 @@ class History:
 
     def __init__(self, tables: Tables, cfg: Settings):
         self.cfg = cfg
-        self.changes = audit_changes(tables, cfg)
+        # The audit changes of fleet orders feed every later branch: store them once.
+        self.changes = cut_lineage(audit_changes(tables, cfg))
         self.resources = fleet_resource_events(self.changes, cfg)
         self.carriers = carrier_change_events(self.changes)
         self.standalone = standalone_resource_events(self.resources, self.carriers, cfg)
-        self.timeline = carrier_timeline(self.carriers, self.standalone, self.resources, cfg)
+        self.timeline = cut_lineage(carrier_timeline(self.carriers, self.standalone, self.resources, cfg))
         self.status = last_carrier_status(self.timeline)
         self.last_external = last_external_window(self.timeline)

@@ -45,19 +45,52 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for this run under the cluster's ``spark.checkpoint.dir``.
+def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a published layer back with the schema and column order of the plan that built it.
+
+    Partition columns come back from folder names; the explicit schema
+    keeps their type instead of inferring it.
+    """
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
-    Only a local session without that setting gets a private temporary
-    folder instead; on a cluster the setting is required, because executors
-    must share the folder and survive the loss of any one machine.
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's shared ``spark.checkpoint.dir``.
+
+    A local session without the setting gets a private temporary folder
+    (set once, so the whole session shares it).
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         base = tempfile.mkdtemp(prefix="fleetledger-")
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+        sc.setCheckpointDir(base)
+    return base
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Used where one intermediate table feeds several branches: later stages
+    scan the stored rows (columnar, with statistics for adaptive planning)
+    instead of re-planning, and after an executor loss recomputing, the
+    whole chain behind them.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for this run under the cluster's ``spark.checkpoint.dir``.
+
+    Executors must share the folder and it must survive the loss of any one
+    machine, so on a cluster the setting is required.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
