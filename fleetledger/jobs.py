@@ -409,3 +409,17 @@ def stream_route_charge_totals(spark: SparkSession, location: str, cfg: Settings
     state, checkpoint = _stream_folders(spark, "route-charges", state, checkpoint)
     return run(spark, table_path(location, "freight_order_charges"), t.transport_orders, t.routes, state,
                checkpoint, cfg)
+
+
+def stream_earlier_assigned_cost(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                                 root: str | None = None) -> DataFrame:
+    """Earlier costs maintained from streamed audit and tender tables."""
+    from fleetledger.sources.storage import shared_folder
+    from fleetledger.sources.tables import table_path
+    from fleetledger.streaming.earlier_cost_stream import STREAMED
+    from fleetledger.streaming.earlier_cost_stream import stream_earlier_assigned_cost as run
+
+    t = _t(spark, location)
+    sources = {name: table_path(location, name) for name in STREAMED}
+    return run(spark, sources, t.transport_orders, t.carrier_master, root or shared_folder(spark, "earlier-stream"),
+               cfg)

@@ -7,6 +7,11 @@ first column is renamed to U+FEFF + its name for the write.  Reading uses
 the explicit schema, so the header line (mark included) is skipped and
 never becomes a column name; malformed lines fail the read.
 
+NULL is written as an empty field and the empty string as ``""``.  On
+reading, the parser's NULL marker is a character that never occurs in the
+data, so an unquoted empty field comes back as NULL while ``""`` stays an
+empty string.
+
 Dimensions have a fixed, small size, so each is written as one file.
 """
 
@@ -28,5 +33,5 @@ def write_dimension_csv(df: DataFrame, path: str) -> None:
 
 def read_dimension_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).options(**_OPTIONS)
-            .option("mode", "FAILFAST").option("enforceSchema", "true")
+            .option("nullValue", "\u0000").option("mode", "FAILFAST").option("enforceSchema", "true")
             .csv(path))
