@@ -26,6 +26,16 @@ def _t(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)
 
 
+def _published(spark: SparkSession, df: DataFrame, name: str, output: str | None,
+               partition_by: list[str] | None = None) -> DataFrame:
+    """Write a job's table for the next layer and return the rows as stored."""
+    from fleetledger.sources.storage import publish_table, read_published, shared_folder
+
+    path = output or shared_folder(spark, name.replace("_", "-"))
+    publish_table(df, path, partition_by)
+    return read_published(spark, path, df)
+
+
 # Orders and scope
 
 def scoped_orders(spark: SparkSession, location: str, cfg: Settings = DEFAULT, basis: str = "timestamp") -> DataFrame:
@@ -81,23 +91,31 @@ def ftl_charge_lines(spark: SparkSession, location: str, cfg: Settings = DEFAULT
     return rt.ftl_charge_lines(t.transport_orders, t.freight_order_charges, cfg)
 
 
-def lane_benchmark_rates(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
+def lane_benchmark_rates(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                         output: str | None = None) -> DataFrame:
+    """Lane rates, written for the reporting layer."""
     lines, classes = rt.rate_inputs(_t(spark, location), cfg)
-    return rt.lane_benchmark_rates(lines, classes)
+    return _published(spark, rt.lane_benchmark_rates(lines, classes), "lane_benchmark_rates", output)
 
 
-def route_month_rates(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
+def _route_month_rates(spark: SparkSession, location: str, cfg: Settings) -> DataFrame:
     t = _t(spark, location)
     lines, classes = rt.rate_inputs(t, cfg)
     return rt.route_month_rates(lines, classes, t.routes)
 
 
+def route_month_rates(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                      output: str | None = None) -> DataFrame:
+    """The benchmark table, written partitioned by month for the balance job."""
+    return _published(spark, _route_month_rates(spark, location, cfg), "route_month_rates", output, ["year_month"])
+
+
 def spot_contract_spread(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
-    return rt.spot_contract_spread(route_month_rates(spark, location, cfg))
+    return rt.spot_contract_spread(_route_month_rates(spark, location, cfg))
 
 
 def rate_month_over_month(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
-    return rt.rate_month_over_month(route_month_rates(spark, location, cfg))
+    return rt.rate_month_over_month(_route_month_rates(spark, location, cfg))
 
 
 def route_rate_quantiles_approx(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
@@ -219,22 +237,30 @@ def fallback_cost_match(spark: SparkSession, location: str, cfg: Settings = DEFA
     return ec.EarlierCost(_t(spark, location), cfg).fallback
 
 
-def earlier_assigned_cost(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
-    return ec.earlier_assigned_cost(_t(spark, location), cfg)
+def earlier_assigned_cost(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                          output: str | None = None) -> DataFrame:
+    """Earlier costs of takeover orders, written for the fact assembly."""
+    return _published(spark, ec.earlier_assigned_cost(_t(spark, location), cfg), "earlier_assigned_cost", output)
 
 
 # Balance and reports
 
-def fleet_order_facts(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
-    return bal.Balance(_t(spark, location), cfg, rates=None).facts
+def fleet_order_facts(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                      output: str | None = None) -> DataFrame:
+    """The order fact, written partitioned by month."""
+    return _published(spark, bal.Balance(_t(spark, location), cfg).facts, "fleet_order_facts", output,
+                      ["year_month"])
 
 
-def order_cost_balance(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
-    return bal.Balance(_t(spark, location), cfg).balance
+def order_cost_balance(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                       output: str | None = None) -> DataFrame:
+    """The balance fact, written partitioned by month."""
+    return _published(spark, bal.Balance(_t(spark, location), cfg).balance, "order_cost_balance", output,
+                      ["year_month"])
 
 
 def order_overspend_balance(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
-    return bal.order_overspend_balance(order_cost_balance(spark, location, cfg))
+    return bal.order_overspend_balance(bal.Balance(_t(spark, location), cfg).balance)
 
 
 def enriched_order_facts(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:

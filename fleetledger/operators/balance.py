@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.config import BENCHMARK_SOURCES, Settings
-from fleetledger.functions.dates import iso_week, week_start
+from fleetledger.functions.dates import iso_week, month_label, week_start
 from fleetledger.functions.money import round_cents
-from fleetledger.operators.orders import fleet_orders, order_route_lookup
+from fleetledger.operators.orders import attach_routes, fleet_orders
 from fleetledger.sources.tables import Tables
 
 FACT_COLUMNS = ["order_id", "ship_date", "year_month", "route_key", "tender_type", "service_request",
@@ -32,11 +32,13 @@ def fleet_order_facts(tables: Tables, cfg: Settings, earlier: DataFrame, bids: D
     """
     orders = fleet_orders(tables.transport_orders, cfg,
                           ["order_key", "order_id", "ship_date", "tender_type", "service_request",
-                           "df_cost_corrected"])
-    routes = order_route_lookup(tables.transport_orders, tables.routes).select("order_key", "route_key", "year_month")
+                           "df_cost_corrected", "source_location_id", "destination_location_id"])
+    # Same rule as order_route_lookup, applied to the fleet orders directly.
+    routed = (attach_routes(orders, tables.routes, ["route_key"])
+              .withColumn("year_month", month_label(F.col("ship_date"))))
     e = earlier.select("order_id", round_cents(F.col("earlier_assigned_cost")).alias("earlier_assigned_cost"),
                        "earlier_assigned_carrier_id")
-    facts = (orders.join(routes, "order_key", "left")
+    facts = (routed
              .join(e, "order_id", "left")
              .join(bids.select("order_id", "lowest_spot_bid", "lowest_bid_carrier_id"), "order_id", "left")
              .join(rank1.select("route_key", "rank_1_carrier_cost", "rank_1_carrier_id"), "route_key", "left"))

@@ -75,14 +75,17 @@ def _boundaries(carriers: DataFrame, standalone: DataFrame) -> DataFrame:
     """Distinct boundary instants per order, each with the carrier set there (if any).
 
     Among carrier changes at one instant the highest change number, then the
-    highest new carrier id, is the one in force.
+    highest new carrier id, is the one in force.  Carrier and resource
+    instants are unioned and reduced in one aggregation.
     """
-    at_change = (carriers.groupBy("order_id", F.col("carrier_change_timestamp").alias("window_start"))
-                 .agg(F.max(F.struct("change_number", "new_carrier_id")).alias("_set")))
-    at_resource = standalone.select("order_id", F.col("resource_change_timestamp").alias("window_start"))
-    return (at_change.join(at_resource, ["order_id", "window_start"], "full")
-            .select("order_id", "window_start", F.col("_set.new_carrier_id").alias("_set_carrier"),
-                    F.col("_set").isNotNull().alias("_has_set")))
+    setting = F.struct(F.col("change_number"), F.col("new_carrier_id"))
+    at_change = carriers.select("order_id", F.col("carrier_change_timestamp").alias("window_start"),
+                                setting.alias("_set"))
+    at_resource = standalone.select("order_id", F.col("resource_change_timestamp").alias("window_start"),
+                                    F.lit(None).cast(at_change.schema["_set"].dataType).alias("_set"))
+    b = at_change.unionByName(at_resource).groupBy("order_id", "window_start").agg(F.max("_set").alias("_set"))
+    return b.select("order_id", "window_start", F.col("_set.new_carrier_id").alias("_set_carrier"),
+                    F.col("_set").isNotNull().alias("_has_set"))
 
 
 def carrier_windows_with_carrier(carriers: DataFrame, standalone: DataFrame, cfg: Settings) -> DataFrame:

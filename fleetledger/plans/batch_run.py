@@ -17,13 +17,14 @@ from fleetledger.config import Settings
 from fleetledger.operators.balance import Balance, enriched_order_facts
 from fleetledger.operators.earlier_cost import earlier_assigned_cost
 from fleetledger.operators.rates import lane_benchmark_rates, rate_inputs, route_month_rates
-from fleetledger.operators.reports import executive_summary
+from fleetledger.operators.reports import (executive_summary, monthly_trend, regional_performance,
+                                           route_profitability, source_mix)
 from fleetledger.sources.storage import layer_complete, publish_table, read_published
 from fleetledger.sources.tables import Tables
 from fleetledger.sources.validation import operational_table_validation, require_valid
 
 LAYERS = ("route_month_rates", "lane_benchmark_rates", "earlier_assigned_cost", "order_cost_balance",
-          "executive_summary")
+          "executive_summary", "regional_performance", "route_profitability", "monthly_trend", "source_mix")
 RESULT_COLUMNS = ["order_id", "route_key", "year_month", "alternative_cost", "cost_balance_source_key",
                   "cost_balance", "missing_fleet_cost"]
 
@@ -64,6 +65,9 @@ def fleet_balance_batch_run(spark: SparkSession, input_location: str, output_loc
     earlier = out.layer("earlier_assigned_cost", lambda: earlier_assigned_cost(tables, cfg))
     fact = out.layer("order_cost_balance", lambda: Balance(tables, cfg, rates=rates, earlier=earlier).balance,
                      ["year_month"])
-    out.layer("executive_summary",
-              lambda: executive_summary(enriched_order_facts(fact, tables.routes, tables.carrier_master)))
+    # Report tables read the published fact, not the chain behind it.
+    for name, report in (("executive_summary", executive_summary), ("regional_performance", regional_performance),
+                         ("route_profitability", route_profitability), ("monthly_trend", monthly_trend),
+                         ("source_mix", source_mix)):
+        out.layer(name, lambda report=report: report(enriched_order_facts(fact, tables.routes, tables.carrier_master)))
     return fact.select(*RESULT_COLUMNS)
