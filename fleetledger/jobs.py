@@ -243,6 +243,10 @@ def earlier_assigned_cost(spark: SparkSession, location: str, cfg: Settings = DE
     return _published(spark, ec.earlier_assigned_cost(_t(spark, location), cfg), "earlier_assigned_cost", output)
 
 
+def earlier_cost_funnel(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
+    return ec.earlier_cost_funnel(_t(spark, location), cfg)
+
+
 # Balance and reports
 
 def fleet_order_facts(spark: SparkSession, location: str, cfg: Settings = DEFAULT,

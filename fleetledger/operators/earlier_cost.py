@@ -93,3 +93,42 @@ class EarlierCost:
 
 def earlier_assigned_cost(tables: Tables, cfg: Settings) -> DataFrame:
     return EarlierCost(tables, cfg).result
+
+
+FUNNEL_STAGES = ("fleet_orders", "with_carrier_history", "ended_with_fleet", "had_outside_window", "priced",
+                 "above_floor", "not_excluded")
+
+
+def earlier_cost_funnel(tables: Tables, cfg: Settings) -> DataFrame:
+    """How many fleet orders reach each stage of the earlier-cost logic.
+
+    Stages, each a subset of the one before: fleet order; has a carrier
+    history in the audit log; its last non-blank carrier is the fleet; an
+    outside carrier held it before; a main or fallback amount exists; that
+    amount passes the floor; it is not excluded by the tender-gap rule.
+    """
+    from fleetledger.operators.orders import fleet_orders
+
+    e = EarlierCost(tables, cfg)
+    fleet = fleet_orders(tables.transport_orders, cfg, ["order_id"]).filter(F.col("order_id").isNotNull())
+    candidates = e.main.select("order_id", "cost").unionByName(
+        e.fallback.join(e.main.select("order_id"), "order_id", "left_anti").select("order_id", "cost"))
+    sets = [
+        fleet,
+        e.history.timeline.select("order_id"),
+        e.history.status.filter(F.col("is_internal_fleet") == 1).select("order_id"),
+        e.takeovers.select("order_id"),
+        candidates.select("order_id"),
+        candidates.filter(F.col("cost") >= cfg.min_cost).select("order_id"),
+        e.result.select("order_id"),
+    ]
+    parts = [s.select(F.lit(i + 1).alias("stage_no"), "order_id").distinct() for i, s in enumerate(sets)]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    per = counts.groupBy("stage_no").agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
+    names = F.element_at(F.array(*[F.lit(n) for n in FUNNEL_STAGES]), F.col("stage_no"))
+    stages = tables.spark.range(1, len(FUNNEL_STAGES) + 1).select(F.col("id").cast("int").alias("stage_no"))
+    return (stages.join(per, "stage_no", "left")
+            .select("stage_no", names.alias("stage_name"),
+                    F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders")))
