@@ -35,10 +35,15 @@ def scope_rules(cfg: Settings, basis: str = "timestamp") -> list[tuple[str, Colu
 
 
 def in_scope(cfg: Settings, basis: str = "timestamp") -> Column:
+    """All scope rules as one filter condition.
+
+    Kept as a plain conjunction (a NULL drops the row in a filter) so the
+    comparisons and IN lists are pushed into the Parquet scan.
+    """
     cond = None
     for _, rule in scope_rules(cfg, basis):
         cond = rule if cond is None else cond & rule
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 SCOPED_COLUMNS = ["order_key", "order_id", "order_node_key", "created_timestamp", "created_date",
@@ -82,7 +87,7 @@ def shipped_external_orders(orders: DataFrame, cfg: Settings) -> DataFrame:
     outside = (~like_any(F.col("transport_mode"), cfg.fleet_mode_patterns)
                & ~like_any(F.col("carrier_code"), cfg.fleet_code_patterns))
     shipped = F.col("ship_date") < F.lit(cfg.as_of)
-    return (orders.filter(in_scope(cfg, "timestamp") & F.coalesce(outside & shipped, F.lit(False)))
+    return (orders.filter(in_scope(cfg, "timestamp") & shipped & outside)
             .withColumn("ship_month", month_label(F.col("ship_date")))
             .select(*SHIPPED_COLUMNS))
 
