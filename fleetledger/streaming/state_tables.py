@@ -51,14 +51,57 @@ def run_update_stream(agg: DataFrame, state_path: str, checkpoint: str) -> Strea
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _snapshot_root(state_path: str) -> str:
+    return f"{state_path.rstrip('/')}-snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, state_path: str):
+    root = _snapshot_root(state_path)
+    if not path_exists(spark, root):
+        return None
+    done = [int(p.split("=")[1]) for p in _list_dirs(spark, root) if p.startswith("upto=")
+            and path_exists(spark, f"{root}/{p}/_SUCCESS")]
+    return max(done) if done else None
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def latest_state(spark: SparkSession, state_path: str, keys: list[str], like: DataFrame) -> DataFrame:
-    """Per key, the row written by the highest batch (the current state)."""
+    """Per key, the current state: the newest snapshot merged with the batches written after it.
+
+    Batch folders older than the snapshot are pruned by partition filter,
+    so reads do not grow with the number of micro-batches ever run.
+    """
     cols = like.columns
+    values = [c for c in cols if c not in keys]
     if not path_exists(spark, state_path):
         return spark.createDataFrame([], like.schema)
-    rows = spark.read.parquet(state_path)
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), F.col("batch")).alias("s"))
-    return best.select(*keys, *[F.col(f"s.{c}").alias(c) for c in cols if c not in keys])
+    upto = _latest_snapshot(spark, state_path)
+    rows = spark.read.parquet(state_path).select(*cols, "batch")
+    if upto is not None:
+        snap = spark.read.parquet(f"{_snapshot_root(state_path)}/upto={upto}").select(*cols, F.lit(upto).alias("batch"))
+        rows = rows.filter(F.col("batch") > upto).unionByName(snap)
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("s"))
+    return best.select(*keys, *[F.col(f"s.{c}").alias(c) for c in values])
+
+
+def snapshot_state(spark: SparkSession, state_path: str, keys: list[str], like: DataFrame,
+                   min_new_batches: int = 20) -> None:
+    """Fold the state into a new snapshot once enough batches arrived since the last one."""
+    if not path_exists(spark, state_path):
+        return
+    batches = [int(p.split("=")[1]) for p in _list_dirs(spark, state_path) if p.startswith("batch=")]
+    upto = _latest_snapshot(spark, state_path)
+    newer = [b for b in batches if upto is None or b > upto]
+    if len(newer) < min_new_batches:
+        return
+    state = latest_state(spark, state_path, keys, like)
+    state.write.mode("overwrite").parquet(f"{_snapshot_root(state_path)}/upto={max(newer)}")
 
 
 # Current carrier per order from the audit log.
@@ -91,6 +134,7 @@ def stream_current_carrier(spark: SparkSession, positions_path: str, header: Dat
     agg = carrier_change_stream(read_table_stream(spark, positions_path, "change_position"), header)
     run_update_stream(agg, state_path, checkpoint).awaitTermination()
     like = carrier_change_stream(spark.createDataFrame([], TABLE_SCHEMAS["change_position"]), header)
+    snapshot_state(spark, state_path, ["object_id", "change_number"], like)
     return current_carrier_from_state(latest_state(spark, state_path, ["object_id", "change_number"], like))
 
 
@@ -114,6 +158,7 @@ def stream_latest_tender_type(spark: SparkSession, log_path: str, state_path: st
     agg = tender_line_stream(read_table_stream(spark, log_path, "transport_order_change_log"), cfg)
     run_update_stream(agg, state_path, checkpoint).awaitTermination()
     like = tender_line_stream(spark.createDataFrame([], TABLE_SCHEMAS["transport_order_change_log"]), cfg)
+    snapshot_state(spark, state_path, ["parent_key"], like)
     return latest_tender_from_state(latest_state(spark, state_path, ["parent_key"], like), cfg)
 
 
@@ -138,5 +183,6 @@ def stream_route_charge_totals(spark: SparkSession, charges_path: str, orders: D
     agg = route_charge_stream(read_table_stream(spark, charges_path, "freight_order_charges"), orders, routes, cfg)
     run_update_stream(agg, state_path, checkpoint).awaitTermination()
     like = route_charge_stream(spark.createDataFrame([], TABLE_SCHEMAS["freight_order_charges"]), orders, routes, cfg)
+    snapshot_state(spark, state_path, ["route_key", "charge_month"], like)
     return latest_state(spark, state_path, ["route_key", "charge_month"], like)
 

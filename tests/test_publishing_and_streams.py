@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import diff_rows, duckdb_over
 from fleetledger import jobs
+from fleetledger.config import DEFAULT
 from fleetledger.operators import reference_sql as ref
 from fleetledger.sources.schemas import TABLE_SCHEMAS
 from fleetledger.sources.storage import layer_complete
@@ -52,7 +53,6 @@ def test_upsert_and_refresh_converge_and_rerun_is_stable(spark, sample, con):
     early = full.replace(change_position=full.change_position.filter(F.col("change_number") % 2 == 0),
                          freight_order_charges=full.freight_order_charges.filter(F.hour("created_timestamp") < 12))
     fact, rates = tempfile.mkdtemp(prefix="fact-"), tempfile.mkdtemp(prefix="rates-")
-    from fleetledger.config import DEFAULT
     from fleetledger.plans.incremental import order_balance_upsert, rates_incremental_refresh
     order_balance_upsert(spark, early, fact, DEFAULT).count()
     rates_incremental_refresh(spark, early, rates, DEFAULT).count()
@@ -84,11 +84,22 @@ def test_streams_survive_restart_with_repeats(spark, sample, con):
         carrier = st.stream_current_carrier(spark, f"{folder}/change_position", Tables(spark, sample).change_header,
                                             f"{state}/c", f"{state}/c-ck")
         tender = st.stream_latest_tender_type(spark, f"{folder}/transport_order_change_log", f"{state}/t",
-                                              f"{state}/t-ck", __import__("fleetledger.config").config.DEFAULT)
+                                              f"{state}/t-ck", DEFAULT)
         t = Tables(spark, sample)
         totals = st.stream_route_charge_totals(spark, f"{folder}/freight_order_charges", t.transport_orders,
                                                t.routes, f"{state}/r", f"{state}/r-ck",
-                                               __import__("fleetledger.config").config.DEFAULT)
+                                               DEFAULT)
+        if first:
+            # Fold the first arrival into snapshots so later reads merge snapshot and newer batches.
+            header = Tables(spark, sample).change_header
+            empty = spark.createDataFrame([], TABLE_SCHEMAS["change_position"])
+            st.snapshot_state(spark, f"{state}/c", ["object_id", "change_number"],
+                              st.carrier_change_stream(empty, header), min_new_batches=1)
+            st.snapshot_state(spark, f"{state}/r", ["route_key", "charge_month"],
+                              st.route_charge_stream(spark.createDataFrame([], TABLE_SCHEMAS["freight_order_charges"]),
+                                                     t.transport_orders, t.routes,
+                                                     DEFAULT),
+                              min_new_batches=1)
     # Repeated rows change neither the carrier nor the tender state.
     assert diff_rows(carrier, con, ref.STREAM_CURRENT_CARRIER_SQL) == []
     assert diff_rows(tender, con, ref.STREAM_LATEST_TENDER_TYPE_SQL) == []
@@ -104,7 +115,6 @@ def test_streamed_earlier_cost_retracts_and_matches_batch(spark, sample, con):
     root = tempfile.mkdtemp(prefix="earlier-")
     names = ("change_header", "change_position", "tendering_process", "tendering_steps", "tendering_requests",
              "tendering_responses")
-    from fleetledger.config import DEFAULT
     from fleetledger.streaming.earlier_cost_stream import stream_earlier_assigned_cost
     t = Tables(spark, sample)
     for first in (True, False):

@@ -1,9 +1,11 @@
 """Table validation, CSV exchange and the approximate aggregates."""
 
+import glob
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetledger import jobs
 from fleetledger.sources.csv import read_dimension_csv, write_dimension_csv
@@ -46,7 +48,7 @@ def test_csv_roundtrip_keeps_marks_quotes_and_nulls(spark, data_dir):
     data = routes.unionByName(odd)
     folder = tempfile.mkdtemp(prefix="csv-")
     write_dimension_csv(data, f"{folder}/routes")
-    raw = open(next(p for p in __import__("glob").glob(f"{folder}/routes/*.csv")), "rb").read()
+    raw = open(next(p for p in glob.glob(f"{folder}/routes/*.csv")), "rb").read()
     assert raw.startswith("﻿route_key,".encode("utf-8"))
     back = read_dimension_csv(spark, f"{folder}/routes", TABLE_SCHEMAS["routes"])
     assert back.columns == data.columns
@@ -59,7 +61,7 @@ def test_csv_read_fails_on_malformed_line(spark):
         fh.write("﻿route_key,lane_key\n1,A\nnot-a-number,B\n")
     schema = "route_key int, lane_key string"
     with pytest.raises(Exception):
-        read_dimension_csv(spark, folder, __import__("pyspark").sql.types._parse_datatype_string(schema)).collect()
+        read_dimension_csv(spark, folder, T.StructType.fromDDL(schema)).collect()
 
 
 def _ranks_ok(values, got, q):
