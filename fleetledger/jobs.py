@@ -118,6 +118,10 @@ def rate_month_over_month(spark: SparkSession, location: str, cfg: Settings = DE
     return rt.rate_month_over_month(_route_month_rates(spark, location, cfg))
 
 
+def route_rate_volatility(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
+    return rt.route_rate_volatility(_route_month_rates(spark, location, cfg))
+
+
 def route_rate_quantiles_approx(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
     t = _t(spark, location)
     lines = rt.ftl_charge_lines(t.transport_orders, t.freight_order_charges, cfg)
@@ -333,6 +337,10 @@ def naive_vs_realistic(spark: SparkSession, location: str, cfg: Settings = DEFAU
     return rp.naive_vs_realistic(bal.Balance(t, cfg).balance, t.contract_rates)
 
 
+def takeover_balance_by_carrier_month(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
+    return rp.takeover_balance_by_carrier_month(bal.Balance(_t(spark, location), cfg).balance)
+
+
 def balance_quantiles_approx(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
     return rp.balance_quantiles_approx(_enriched(spark, location, cfg))
 

@@ -252,3 +252,17 @@ def carrier_spend_by_month(charges: DataFrame, cfg: Settings) -> DataFrame:
         "carrier_id", "charge_month", "lines", "orders", "eur_total",
         F.when(F.col("_month_total") != 0,
                F.col("eur_total").cast("double") / F.col("_month_total").cast("double")).alias("month_share"))
+
+
+def route_rate_volatility(rates: DataFrame) -> DataFrame:
+    """Per route, how stable its monthly spot and non-spot means are.
+
+    Months with a mean count; the sample standard deviation needs two.
+    A wide spread marks routes where one month's mean is a weak benchmark.
+    """
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("months")]
+    for cls, col in (("spot", "avg_spot_rate_cost"), ("non_spot", "avg_non_spot_rate_cost")):
+        v = F.col(col).cast("double")
+        aggs += [F.count(col).cast("bigint").alias(f"{cls}_months"), F.avg(v).alias(f"{cls}_mean"),
+                 F.stddev_samp(v).alias(f"{cls}_stddev"), (F.max(v) - F.min(v)).alias(f"{cls}_range")]
+    return rates.groupBy("route_key").agg(*aggs)

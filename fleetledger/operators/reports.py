@@ -292,3 +292,19 @@ def route_label_check(routes: DataFrame) -> DataFrame:
         "route_key", "lane_country", dc.alias("derived_lane_country"),
         F.col("lane_country").eqNullSafe(dc).alias("country_label_ok"),
         "lane_city", dcity.alias("derived_lane_city"), F.col("lane_city").eqNullSafe(dcity).alias("city_label_ok"))
+
+
+def takeover_balance_by_carrier_month(balance: DataFrame) -> DataFrame:
+    """Balance of fleet takeovers per replaced outside carrier and ship month.
+
+    Takeovers are orders priced by the earlier assigned cost; the carrier is
+    the one that held the order before the fleet.
+    """
+    bal = F.col("cost_balance")
+    rows = balance.filter(F.col("cost_balance_source_key") == 1)
+    return rows.groupBy(F.col("alternative_carrier_id").alias("earlier_carrier_id"), "year_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("takeovers"),
+        _zero_sum(F.coalesce(F.col("df_cost_corrected"), F.lit(0))).alias("fleet_cost"),
+        _zero_sum(F.col("alternative_cost")).alias("earlier_cost"),
+        _zero_sum(bal).alias("net_balance"),
+        F.count_if(bal < 0).cast("bigint").alias("loss_takeovers"))
