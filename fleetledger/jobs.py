@@ -394,11 +394,12 @@ def order_balance_upsert(spark: SparkSession, location: str, cfg: Settings = DEF
 
 
 def rates_incremental_refresh(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
-                              published: str | None = None) -> DataFrame:
-    from fleetledger.plans.incremental import rates_incremental_refresh as refresh
+                              root: str | None = None) -> DataFrame:
+    """Refresh the published route-month rates from the input rows added since the last run."""
+    from fleetledger.plans.rates_refresh import rates_incremental_refresh as refresh
     from fleetledger.sources.storage import shared_folder
 
-    return refresh(spark, _t(spark, location), published or shared_folder(spark, "route-rates"), cfg)
+    return refresh(spark, location, root or shared_folder(spark, "route-rates"), cfg)
 
 
 def audit_log_dedup_ingest(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Incremental maintenance of published tables.
 
-``merge_by_key`` keeps a published, month-partitioned table equal to a
-freshly planned result: rows are compared by key on every column (NULL-safe),
+``merge_by_key`` keeps a published, month-partitioned table (the balance
+fact) equal to a freshly planned result: rows are compared by key on every column (NULL-safe),
 and only the month partitions holding a new, changed or removed row are
 rewritten, with dynamic partition overwrite.  Rewriting a partition is
 idempotent, so a run that stops part-way is simply run again.
@@ -65,15 +65,6 @@ def order_balance_upsert(spark: SparkSession, tables: Tables, published: str, cf
     return merge_by_key(spark, Balance(tables, cfg).balance, published, ["order_id"], "year_month")
 
 
-def rates_incremental_refresh(spark: SparkSession, tables: Tables, published: str, cfg: Settings) -> DataFrame:
-    """Merge the current route-month rates into the published table by route and month."""
-    from fleetledger.operators.rates import rate_inputs, route_month_rates
-
-    lines, classes = rate_inputs(tables, cfg)
-    fresh = route_month_rates(lines, classes, tables.routes)
-    return merge_by_key(spark, fresh, published, ["route_key", "year_month"], "year_month")
-
-
 CHANGE_COLUMNS = ["change_number", "object_class", "object_id", "change_timestamp", "field_name", "old_value",
                   "new_value", "old_currency"]
 

@@ -48,19 +48,44 @@ def test_batch_run_resumes_without_redoing_layers(spark, sample, con):
     assert diff_rows(again, con, ref.FLEET_BALANCE_BATCH_RUN_SQL) == []
 
 
-def test_upsert_and_refresh_converge_and_rerun_is_stable(spark, sample, con):
+def test_upsert_converges_and_rerun_is_stable(spark, sample, con):
     full = Tables(spark, sample)
     early = full.replace(change_position=full.change_position.filter(F.col("change_number") % 2 == 0),
                          freight_order_charges=full.freight_order_charges.filter(F.hour("created_timestamp") < 12))
-    fact, rates = tempfile.mkdtemp(prefix="fact-"), tempfile.mkdtemp(prefix="rates-")
-    from fleetledger.plans.incremental import order_balance_upsert, rates_incremental_refresh
+    fact = tempfile.mkdtemp(prefix="fact-")
+    from fleetledger.plans.incremental import order_balance_upsert
     order_balance_upsert(spark, early, fact, DEFAULT).count()
-    rates_incremental_refresh(spark, early, rates, DEFAULT).count()
     for _ in range(2):
         f = order_balance_upsert(spark, full, fact, DEFAULT)
-        r = rates_incremental_refresh(spark, full, rates, DEFAULT)
         assert diff_rows(f, con, ref.ORDER_COST_BALANCE_SQL) == []
-        assert diff_rows(r, con, ref.ROUTE_MONTH_RATES_SQL) == []
+
+
+def test_rates_refresh_follows_arrivals(spark, sample):
+    """Orders, charges and log lines arrive in two extracts; the table tracks a fresh computation."""
+    from fleetledger.plans.rates_refresh import rates_incremental_refresh
+    from fleetledger.sources.schemas import TABLE_NAMES
+
+    folder, root = tempfile.mkdtemp(prefix="extract-"), tempfile.mkdtemp(prefix="rates-")
+    t = Tables(spark, sample)
+    growing = ("transport_orders", "freight_order_charges", "transport_order_change_log")
+    for name in TABLE_NAMES:
+        if name not in growing:
+            getattr(t, name).write.parquet(table_path(folder, name))
+    t.transport_orders.filter(F.col("order_key") % 4 != 0).write.parquet(table_path(folder, "transport_orders"))
+    for name in growing[1:]:
+        df = getattr(t, name)
+        df.filter(F.abs(F.xxhash64(*df.columns)) % 3 != 0).write.parquet(table_path(folder, name))
+    got = rates_incremental_refresh(spark, folder, root, DEFAULT)
+    assert diff_rows(got, duckdb_over(folder), ref.ROUTE_MONTH_RATES_SQL) == []
+    # Second extract: the order table is delivered whole again; new charge and log files are added,
+    # repeating a third of the earlier rows.
+    t.transport_orders.write.mode("overwrite").parquet(table_path(folder, "transport_orders"))
+    for name in growing[1:]:
+        df = getattr(t, name)
+        df.filter(F.abs(F.xxhash64(*df.columns)) % 3 != 1).write.mode("append").parquet(table_path(folder, name))
+    for _ in range(2):
+        got = rates_incremental_refresh(spark, folder, root, DEFAULT)
+        assert diff_rows(got, duckdb_over(folder), ref.ROUTE_MONTH_RATES_SQL) == []
 
 
 def test_audit_ingest_is_idempotent_across_arrivals(spark, sample, con):
