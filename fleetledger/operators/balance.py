@@ -125,18 +125,20 @@ class Balance:
 
     def __init__(self, tables: Tables, cfg: Settings, rates: DataFrame | None = None,
                  earlier: DataFrame | None = None):
-        from fleetledger.operators.earlier_cost import earlier_assigned_cost
+        from fleetledger.operators.earlier_cost import EarlierCost
         from fleetledger.operators.rates import rate_inputs, route_month_rates
-        from fleetledger.operators.tenders import lowest_spot_bid, rank1_carrier_cost
+        from fleetledger.operators.tenders import fleet_tender_responses, lowest_bid_of, rank1_carrier_cost
 
         if rates is None:
             lines, classes = rate_inputs(tables, cfg)
             rates = route_month_rates(lines, classes, tables.routes)
+        # Fleet orders' tender responses feed both the award rules and the lowest bid.
+        responses = fleet_tender_responses(tables, cfg)
         if earlier is None:
-            earlier = earlier_assigned_cost(tables, cfg)
+            earlier = EarlierCost(tables, cfg, responses=responses).result
         self.rates = rates
         self.earlier = earlier
-        self.facts = fleet_order_facts(tables, cfg, earlier, lowest_spot_bid(tables),
+        self.facts = fleet_order_facts(tables, cfg, earlier, lowest_bid_of(responses),
                                        rank1_carrier_cost(tables.contract_rates))
         self.balance = order_cost_balance(self.facts, rates)
         self.tables = tables

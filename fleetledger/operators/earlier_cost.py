@@ -81,13 +81,14 @@ def choose_cost(main: DataFrame, fallback: DataFrame, exclusions: DataFrame, cfg
 class EarlierCost:
     """All stages of the earlier-cost computation of one run."""
 
-    def __init__(self, tables: Tables, cfg: Settings, history: History | None = None):
+    def __init__(self, tables: Tables, cfg: Settings, history: History | None = None,
+                 responses: DataFrame | None = None):
         self.history = history or History(tables, cfg)
         self.amounts = net_amount_changes(self.history.changes, cfg)
         self.takeovers = takeover_windows(self.history.status, self.history.last_external)
         self.main = main_cost_match(self.takeovers, self.amounts)
         self.fallback = fallback_cost_match(self.takeovers, self.amounts)
-        self.exclusions = exclusions_from_tables(tables, cfg)
+        self.exclusions = exclusions_from_tables(tables, cfg, responses)
         self.result = choose_cost(self.main, self.fallback, self.exclusions, cfg)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetledger.config import Settings
 from fleetledger.operators.orders import fleet_orders, scoped_orders
 from fleetledger.operators.temporal import top_per_key
+from fleetledger.sources.storage import cut_lineage
 from fleetledger.sources.tables import Tables
 
 AWARDED = "AWARDED"
@@ -32,15 +33,46 @@ def carrier_ids(carriers: DataFrame) -> DataFrame:
     return carriers.select(F.col("carrier_key").alias("_ckey"), F.col("carrier_id"))
 
 
-def tender_awards(tables: Tables, cfg: Settings) -> DataFrame:
-    """Distinct (order, carrier, round) of awarded responses of fleet orders."""
-    awarded = tables.tendering_responses.filter(F.col("award_status") == AWARDED).select("request_key", "carrier_key")
-    linked = responses_with_orders(tables, awarded)
+def valid_bid() -> F.Column:
+    """A usable bid: flagged valid and a positive price."""
+    return (F.col("is_valid") == F.lit(True)) & (F.col("bid_eur") > 0)
+
+
+def fleet_tender_responses(tables: Tables, cfg: Settings, store: bool = True) -> DataFrame:
+    """Awarded or validly bid responses of fleet orders, with order, round and carrier id.
+
+    One traversal of the tender hierarchy serves both the award rules and
+    the lowest bid; ``store`` keeps it as a lineage cut so the two uses do
+    not traverse it again.
+    """
+    resp = (tables.tendering_responses.filter((F.col("award_status") == AWARDED) | valid_bid())
+            .select("request_key", "carrier_key", "award_status", "bid_eur", "is_valid"))
+    linked = responses_with_orders(tables, resp)
     fleet = fleet_orders(tables.transport_orders, cfg, ["order_key", "order_id"])
     cm = carrier_ids(tables.carrier_master)
     rows = (linked.join(fleet, linked["_order_key"] == fleet["order_key"])
-            .join(cm, linked["carrier_key"] == cm["_ckey"], "left"))
-    return rows.select("order_id", "carrier_id", "tender_sequence_number").distinct()
+            .join(cm, linked["carrier_key"] == cm["_ckey"], "left")
+            .select("order_id", "carrier_id", "tender_sequence_number", "award_status", "bid_eur", "is_valid"))
+    return cut_lineage(rows) if store else rows
+
+
+def awards_of(responses: DataFrame) -> DataFrame:
+    return (responses.filter(F.col("award_status") == AWARDED)
+            .select("order_id", "carrier_id", "tender_sequence_number").distinct())
+
+
+def lowest_bid_of(responses: DataFrame) -> DataFrame:
+    """Lowest valid bid per order; equal bids go to the smallest carrier id, NULL last."""
+    rows = responses.filter(valid_bid()).select(
+        "order_id", "bid_eur", F.col("carrier_id").isNull().alias("_no_carrier"), "carrier_id")
+    best = top_per_key(rows, ["order_id"], ["bid_eur", "_no_carrier", "carrier_id"], [], highest=False)
+    return best.select("order_id", F.col("bid_eur").alias("lowest_spot_bid"),
+                       F.col("carrier_id").alias("lowest_bid_carrier_id"))
+
+
+def tender_awards(tables: Tables, cfg: Settings) -> DataFrame:
+    """Distinct (order, carrier, round) of awarded responses of fleet orders."""
+    return awards_of(fleet_tender_responses(tables, cfg, store=False))
 
 
 def last_external_award(awards: DataFrame, cfg: Settings) -> DataFrame:
@@ -78,26 +110,22 @@ def tender_gap_exclusions(first_fleet: DataFrame, direct: DataFrame, cfg: Settin
             .select("order_id", "last_external_sequence", "first_internal_fleet_sequence"))
 
 
-def exclusions_from_tables(tables: Tables, cfg: Settings) -> DataFrame:
-    awards = tender_awards(tables, cfg)
+def exclusions_from_tables(tables: Tables, cfg: Settings, responses: DataFrame | None = None) -> DataFrame:
+    awards = awards_of(responses) if responses is not None else tender_awards(tables, cfg)
     first = first_fleet_award_after_external(awards, last_external_award(awards, cfg), cfg)
     return tender_gap_exclusions(first, direct_fleet_orders(tables, cfg), cfg)
 
 
 def lowest_spot_bid(tables: Tables) -> DataFrame:
     """Lowest valid bid per order; equal bids go to the smallest carrier id, NULL last."""
-    valid = (tables.tendering_responses
-             .filter((F.col("is_valid") == F.lit(True)) & (F.col("bid_eur") > 0))
-             .select("request_key", "carrier_key", "bid_eur"))
+    valid = tables.tendering_responses.filter(valid_bid()).select("request_key", "carrier_key", "bid_eur", "is_valid")
     linked = responses_with_orders(tables, valid)
     orders = tables.transport_orders.filter(F.col("order_id").isNotNull()).select("order_key", "order_id")
     cm = carrier_ids(tables.carrier_master)
     rows = (linked.join(orders, linked["_order_key"] == orders["order_key"])
             .join(cm, linked["carrier_key"] == cm["_ckey"], "left")
-            .select("order_id", "bid_eur", F.col("carrier_id").isNull().alias("_no_carrier"), "carrier_id"))
-    best = top_per_key(rows, ["order_id"], ["bid_eur", "_no_carrier", "carrier_id"], [], highest=False)
-    return best.select("order_id", F.col("bid_eur").alias("lowest_spot_bid"),
-                       F.col("carrier_id").alias("lowest_bid_carrier_id"))
+            .select("order_id", "bid_eur", "is_valid", "carrier_id"))
+    return lowest_bid_of(rows)
 
 
 def rank1_carrier_cost(contracts: DataFrame) -> DataFrame:
@@ -144,7 +172,7 @@ def carrier_tender_scorecard(tables: Tables) -> DataFrame:
     """Per known carrier: responses, answered requests, awards and valid bids."""
     resp = tables.tendering_responses.distinct()
     cm = tables.carrier_master.select("carrier_key", "carrier_id")
-    valid = (F.col("is_valid") == F.lit(True)) & (F.col("bid_eur") > 0)
+    valid = valid_bid()
     return (resp.join(cm, "carrier_key")
             .groupBy("carrier_key", "carrier_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("responses"),
