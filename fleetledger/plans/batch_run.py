@@ -9,9 +9,11 @@ finished layers and overwrites the unfinished one.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fleetledger.config import Settings
 from fleetledger.operators.balance import Balance, enriched_order_facts
@@ -19,7 +21,7 @@ from fleetledger.operators.earlier_cost import earlier_assigned_cost
 from fleetledger.operators.rates import lane_benchmark_rates, rate_inputs, route_month_rates
 from fleetledger.operators.reports import (executive_summary, monthly_trend, regional_performance,
                                            route_profitability, source_mix)
-from fleetledger.sources.storage import layer_complete, publish_table, read_published
+from fleetledger.sources.storage import layer_complete, path_exists, publish_table
 from fleetledger.sources.tables import Tables
 from fleetledger.sources.validation import operational_table_validation, require_valid
 
@@ -42,11 +44,24 @@ class LayerWriter:
     def complete(self, name: str) -> bool:
         return layer_complete(self.spark, self.path(name))
 
+    def _schema_path(self, name: str) -> str:
+        return f"{self.root}/_schemas/{name}"
+
     def layer(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-        plan = build()
-        if not self.complete(name):
+        """The published layer; ``build`` runs only when the layer is not complete yet.
+
+        The layer's schema is stored beside it, so a finished layer is read
+        back with its own column order and types without re-planning the
+        chain that made it.
+        """
+        if not (self.complete(name) and path_exists(self.spark, f"{self._schema_path(name)}/_SUCCESS")):
+            plan = build()
             publish_table(plan, self.path(name), partition_by)
-        return read_published(self.spark, self.path(name), plan)
+            self.spark.createDataFrame([(plan.schema.json(),)], "schema_json string").coalesce(1) \
+                .write.mode("overwrite").parquet(self._schema_path(name))
+        stored = self.spark.read.parquet(self._schema_path(name)).first().schema_json
+        schema = T.StructType.fromJson(json.loads(stored))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
 
 def fleet_balance_batch_run(spark: SparkSession, input_location: str, output_location: str,
@@ -57,6 +72,7 @@ def fleet_balance_batch_run(spark: SparkSession, input_location: str, output_loc
     """
     out = LayerWriter(spark, output_location)
     if not all(out.complete(name) for name in LAYERS):
+        # Validation runs before anything new is published.
         require_valid(operational_table_validation(spark, input_location))
     tables = Tables(spark, input_location)
     lines, classes = rate_inputs(tables, cfg)

@@ -46,6 +46,14 @@ def test_batch_run_resumes_without_redoing_layers(spark, sample, con):
                                                              "order_cost_balance", "executive_summary"))
     again = jobs.fleet_balance_batch_run(spark, sample, output_location=out)
     assert diff_rows(again, con, ref.FLEET_BALANCE_BATCH_RUN_SQL) == []
+    # A finished layer is read back as stored; its chain is not planned or run again.
+    from fleetledger.plans.batch_run import LayerWriter
+
+    def fail():
+        raise AssertionError("complete layer was rebuilt")
+
+    stored = LayerWriter(spark, out).layer("order_cost_balance", fail, ["year_month"])
+    assert diff_rows(stored.select(*again.columns), con, ref.FLEET_BALANCE_BATCH_RUN_SQL) == []
 
 
 def test_upsert_converges_and_rerun_is_stable(spark, sample, con):
