@@ -35,7 +35,7 @@ def test_earlier_cost_and_balance_plans(tables):
 
 
 def test_timeline_never_windows_a_whole_order(tables):
-    """Every window function in the timeline runs per (order, time bucket), never per order alone."""
+    """Timeline windows run inside (order, time bucket) or over per-bucket summary rows, never over an order's rows."""
     from fleetledger.operators import timeline as tl
 
     changes = tl.audit_changes(tables, DEFAULT)
