@@ -385,11 +385,12 @@ def fleet_balance_batch_run(spark: SparkSession, location: str, cfg: Settings =
 
 
 def order_balance_upsert(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
-                         published: str | None = None) -> DataFrame:
-    from fleetledger.plans.incremental import order_balance_upsert as upsert
+                         root: str | None = None) -> DataFrame:
+    """Keep the published balance fact current from the input rows added since the last run."""
+    from fleetledger.plans.balance_upsert import order_balance_upsert as upsert
     from fleetledger.sources.storage import shared_folder
 
-    table = upsert(spark, _t(spark, location), published or shared_folder(spark, "balance-fact"), cfg)
+    table = upsert(spark, location, root or shared_folder(spark, "balance-fact"), cfg)
     return table.select("order_id", "year_month", "alternative_cost", "cost_balance_source_key", "cost_balance")
 
 

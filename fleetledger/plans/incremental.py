@@ -1,10 +1,4 @@
-"""Incremental maintenance of published tables.
-
-``merge_by_key`` keeps a published, month-partitioned table (the balance
-fact) equal to a freshly planned result: rows are compared by key on every column (NULL-safe),
-and only the month partitions holding a new, changed or removed row are
-rewritten, with dynamic partition overwrite.  Rewriting a partition is
-idempotent, so a run that stops part-way is simply run again.
+"""Incremental landing of the audit log.
 
 ``audit_log_dedup_ingest`` lands the audit log as one de-duplicated change
 table: each run appends only rows not yet present, checked against the
@@ -18,51 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.config import Settings
 from fleetledger.functions.dates import audit_timestamp
 from fleetledger.sources.storage import path_exists, publish_table, read_published
-from fleetledger.sources.tables import Tables
-
-
-def _touched_partitions(fresh: DataFrame, old: DataFrame, keys: list[str], part: str) -> list:
-    cols = fresh.columns
-    f = fresh.select(*keys, F.col(part).alias("_fp"), F.struct(*cols).alias("_fr"))
-    o = old.select(*keys, F.col(part).alias("_op"), F.struct(*cols).alias("_or"))
-    changed = f.join(o, [f[k].eqNullSafe(o[k]) for k in keys], "full").filter(
-        ~F.coalesce(F.col("_fr").eqNullSafe(F.col("_or")), F.lit(False)))
-    parts = changed.select(F.explode(F.array_distinct(F.array("_fp", "_op"))).alias("p")).distinct()
-    # One value per calendar month: a small, bounded list.
-    return [r.p for r in parts.collect()]
-
-
-def merge_by_key(spark: SparkSession, fresh: DataFrame, published: str, keys: list[str], part: str) -> DataFrame:
-    """Bring the published table in line with ``fresh``; returns the published rows."""
-    if not path_exists(spark, f"{published.rstrip('/')}/_SUCCESS"):
-        publish_table(fresh, published, [part])
-        return read_published(spark, published, fresh)
-    old = read_published(spark, published, fresh)
-    touched = _touched_partitions(fresh, old, keys, part)
-    if touched:
-        has_null = any(p is None for p in touched)
-        values = [p for p in touched if p is not None]
-        cond = F.col(part).isin(values)
-        if has_null:
-            cond = cond | F.col(part).isNull()
-        rows = fresh.filter(cond)
-        kept_parts = {r.p for r in rows.select(F.col(part).alias("p")).distinct().collect()}
-        if set(touched) - kept_parts:
-            # A partition lost all its rows; dynamic overwrite cannot empty it.
-            publish_table(fresh, published, [part])
-        else:
-            publish_table(rows, published, [part], dynamic=True)
-    return read_published(spark, published, fresh)
-
-
-def order_balance_upsert(spark: SparkSession, tables: Tables, published: str, cfg: Settings) -> DataFrame:
-    """Merge the current balance fact into the published one by order_id."""
-    from fleetledger.operators.balance import Balance
-
-    return merge_by_key(spark, Balance(tables, cfg).balance, published, ["order_id"], "year_month")
 
 
 CHANGE_COLUMNS = ["change_number", "object_class", "object_id", "change_timestamp", "field_name", "old_value",

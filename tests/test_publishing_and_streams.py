@@ -56,18 +56,6 @@ def test_batch_run_resumes_without_redoing_layers(spark, sample, con):
     assert diff_rows(stored.select(*again.columns), con, ref.FLEET_BALANCE_BATCH_RUN_SQL) == []
 
 
-def test_upsert_converges_and_rerun_is_stable(spark, sample, con):
-    full = Tables(spark, sample)
-    early = full.replace(change_position=full.change_position.filter(F.col("change_number") % 2 == 0),
-                         freight_order_charges=full.freight_order_charges.filter(F.hour("created_timestamp") < 12))
-    fact = tempfile.mkdtemp(prefix="fact-")
-    from fleetledger.plans.incremental import order_balance_upsert
-    order_balance_upsert(spark, early, fact, DEFAULT).count()
-    for _ in range(2):
-        f = order_balance_upsert(spark, full, fact, DEFAULT)
-        assert diff_rows(f, con, ref.ORDER_COST_BALANCE_SQL) == []
-
-
 def test_rates_refresh_follows_arrivals(spark, sample):
     """Orders, charges and log lines arrive in two extracts; the table tracks a fresh computation."""
     from fleetledger.plans.rates_refresh import rates_incremental_refresh
@@ -156,3 +144,34 @@ def test_streamed_earlier_cost_retracts_and_matches_batch(spark, sample, con):
         result = stream_earlier_assigned_cost(spark, {n: f"{folder}/{n}" for n in names}, t.transport_orders,
                                               t.carrier_master, root, DEFAULT)
     assert diff_rows(result, con, ref.EARLIER_ASSIGNED_COST_SQL) == []
+
+
+def test_balance_upsert_follows_arrivals(spark, sample):
+    """Audit, tender, charge and log rows arrive in two extracts; the fact tracks a fresh computation."""
+    from fleetledger.plans.balance_upsert import order_balance_upsert
+    from fleetledger.sources.schemas import TABLE_NAMES
+
+    folder, root = tempfile.mkdtemp(prefix="extract-"), tempfile.mkdtemp(prefix="fact-")
+    t = Tables(spark, sample)
+    # Tables keyed by their first column arrive split; the others also repeat rows in the second extract.
+    keyed = ("tendering_process", "tendering_steps", "tendering_requests")
+    growing = keyed + ("change_header", "change_position", "tendering_responses", "freight_order_charges",
+                       "transport_order_change_log")
+    for name in TABLE_NAMES:
+        if name not in growing and name != "transport_orders":
+            getattr(t, name).write.parquet(table_path(folder, name))
+    t.transport_orders.filter(F.col("order_key") % 5 != 0).write.parquet(table_path(folder, "transport_orders"))
+    for name in growing:
+        df = getattr(t, name)
+        df.filter(F.abs(F.xxhash64(*df.columns)) % 3 != 0).write.parquet(table_path(folder, name))
+    got = order_balance_upsert(spark, folder, root, DEFAULT)
+    assert diff_rows(got, duckdb_over(folder), ref.ORDER_COST_BALANCE_SQL) == []
+    t.transport_orders.write.mode("overwrite").parquet(table_path(folder, "transport_orders"))
+    for name in growing:
+        df = getattr(t, name)
+        h = F.abs(F.xxhash64(*df.columns)) % 3
+        later = df.filter(h == 0) if name in keyed else df.filter(h != 1)
+        later.write.mode("append").parquet(table_path(folder, name))
+    for _ in range(2):
+        got = order_balance_upsert(spark, folder, root, DEFAULT)
+        assert diff_rows(got, duckdb_over(folder), ref.ORDER_COST_BALANCE_SQL) == []
