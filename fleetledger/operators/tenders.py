@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.config import Settings
-from fleetledger.operators.orders import fleet_orders, scoped_orders
+from fleetledger.operators.orders import in_scope, is_fleet, scoped_orders
 from fleetledger.operators.temporal import top_per_key
 from fleetledger.sources.storage import cut_lineage
 from fleetledger.sources.tables import Tables
@@ -39,25 +39,30 @@ def valid_bid() -> F.Column:
 
 
 def fleet_tender_responses(tables: Tables, cfg: Settings, store: bool = True) -> DataFrame:
-    """Awarded or validly bid responses of fleet orders, with order, round and carrier id.
+    """Awarded or validly bid responses of orders carrying a fleet order's number.
 
-    One traversal of the tender hierarchy serves both the award rules and
-    the lowest bid; ``store`` keeps it as a lineage cut so the two uses do
-    not traverse it again.
+    One traversal of the tender hierarchy serves both uses: the award rules
+    take the rows of the fleet orders themselves (``_own``, matched by order
+    key), the lowest bid takes every row of the order number.  ``store``
+    keeps it as a lineage cut so the two uses do not traverse it again.
     """
     resp = (tables.tendering_responses.filter((F.col("award_status") == AWARDED) | valid_bid())
             .select("request_key", "carrier_key", "award_status", "bid_eur", "is_valid"))
     linked = responses_with_orders(tables, resp)
-    fleet = fleet_orders(tables.transport_orders, cfg, ["order_key", "order_id"])
+    orders = tables.transport_orders.filter(F.col("order_id").isNotNull()).select(
+        "order_key", "order_id", F.coalesce(in_scope(cfg, "date") & is_fleet(cfg), F.lit(False)).alias("_own"))
+    fleet_ids = orders.filter(F.col("_own")).select("order_id").distinct()
     cm = carrier_ids(tables.carrier_master)
-    rows = (linked.join(fleet, linked["_order_key"] == fleet["order_key"])
+    rows = (linked.join(orders, linked["_order_key"] == orders["order_key"])
+            .join(fleet_ids, "order_id", "left_semi")
             .join(cm, linked["carrier_key"] == cm["_ckey"], "left")
-            .select("order_id", "carrier_id", "tender_sequence_number", "award_status", "bid_eur", "is_valid"))
+            .select("order_id", "_own", "carrier_id", "tender_sequence_number", "award_status", "bid_eur",
+                    "is_valid"))
     return cut_lineage(rows) if store else rows
 
 
 def awards_of(responses: DataFrame) -> DataFrame:
-    return (responses.filter(F.col("award_status") == AWARDED)
+    return (responses.filter(F.col("_own") & (F.col("award_status") == AWARDED))
             .select("order_id", "carrier_id", "tender_sequence_number").distinct())
 
 
