@@ -54,3 +54,36 @@ def test_band_match_matches_pairwise_test(spark, left, right, width):
            if any(k == rk and abs((rts - ts).total_seconds()) <= width for rk, rts in rrows)}
     assert semi == hit
     assert anti == set(lrows) - hit
+
+
+def test_hot_key_across_many_buckets(spark):
+    """One made-up key holds most rows over many hour buckets, with gaps and same-bucket bursts."""
+    import random
+
+    rnd = random.Random(7)
+    data, seen = [], set()
+    for i in range(3000):
+        key = "hot" if i % 10 else f"k{i % 7}"
+        s = rnd.choice([rnd.randint(0, 400000), rnd.randint(0, 50) * 3600, rnd.randint(0, 50) * 3600 + 59])
+        if (key, s) in seen:
+            continue
+        seen.add((key, s))
+        data.append((key, BASE + dt.timedelta(seconds=s), rnd.choice([None, None, "X", "Y"])))
+    df = spark.createDataFrame(data, SCHEMA)
+    got = {(r.k, r.ts): (r.next_ts, r.carried) for r in ordered_scan(df, "k", "ts", "v", 3600).collect()}
+    expected = {}
+    for key in {k for k, _, _ in data}:
+        seq = sorted((ts, v) for k, ts, v in data if k == key)
+        last = None
+        for i, (ts, v) in enumerate(seq):
+            last = v if v is not None else last
+            expected[(key, ts)] = (seq[i + 1][0] if i + 1 < len(seq) else None, last)
+    assert got == expected
+    probes = spark.createDataFrame([(k, ts) for k, ts, _ in data[::5]], "k string, ts timestamp_ntz")
+    events = spark.createDataFrame([(k, ts) for k, ts, _ in data[1::3]], "k string, rts timestamp_ntz")
+    hits = {(r.k, r.ts) for r in band_match(probes, events, "k", "ts", "rts", 300, "left_semi").collect()}
+    ev = {}
+    for k, ts in [(k, ts) for k, ts, _ in data[1::3]]:
+        ev.setdefault(k, []).append(ts)
+    brute = {(k, ts) for k, ts, _ in data[::5] if any(abs((e - ts).total_seconds()) <= 300 for e in ev.get(k, []))}
+    assert hits == brute
