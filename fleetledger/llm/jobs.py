@@ -21,6 +21,7 @@ from fleetledger.llm.mixing import mix_to_weights
 from fleetledger.llm.near_duplicates import find_near_duplicates
 from fleetledger.llm.quality_classifier import learn_quality, quality_score
 from fleetledger.llm.quality_rules import apply_quality_rules
+from fleetledger.llm.repeated_passages import remove_repeated_passages
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -70,6 +71,12 @@ def document_tokens(spark: SparkSession, location: str, vocabulary: str | None =
                       F.sha2(decode("ids"), 256).alias("decoded_sha256"))
 
 
+def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier documents."""
+    cut = remove_repeated_passages(_read(spark, location, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
     """Predicted language of each document, learnt from four fifths of the labelled ones."""
     docs = _read(spark, location, "documents")
