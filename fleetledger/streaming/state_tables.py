@@ -28,8 +28,12 @@ from fleetledger.sources.storage import path_exists, stream_source_path
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table folder (or single-file table) as a file stream with its explicit schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    """A table folder (or single-file table) as a file stream with its explicit schema.
+
+    Files count however old they are: by default, Spark skips those a week
+    older than the newest one seen.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(stream_source_path(spark, path))

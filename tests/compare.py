@@ -65,3 +65,9 @@ def diff_rows(spark_df, con, sql: str, limit: int = 5) -> list[str]:
             if len(problems) >= limit:
                 break
     return problems
+
+
+def diff_tables(found, wanted, limit: int = 5) -> list:
+    """Rows that only one of two DataFrames has, over the columns of ``found``; repeats count."""
+    wanted = wanted.select(*found.columns)
+    return found.exceptAll(wanted).take(limit) + wanted.exceptAll(found).take(limit)

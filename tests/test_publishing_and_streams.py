@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import diff_rows, duckdb_over
+from compare import diff_rows, diff_tables, duckdb_over
 from fleetledger import jobs
 from fleetledger.config import DEFAULT
 from fleetledger.operators import reference_sql as ref
@@ -38,14 +38,15 @@ def _split(spark, sample, folder, name, first: bool):
     part.write.mode("append").parquet(f"{folder}/{name}")
 
 
-def test_batch_run_resumes_without_redoing_layers(spark, sample, con):
+def test_batch_run_resumes_without_redoing_layers(spark, sample):
+    balance = jobs.order_cost_balance(spark, sample)
     out = tempfile.mkdtemp(prefix="run-")
     first = jobs.fleet_balance_batch_run(spark, sample, output_location=out)
-    assert diff_rows(first, con, ref.FLEET_BALANCE_BATCH_RUN_SQL) == []
+    assert diff_tables(first, balance) == []
     assert all(layer_complete(spark, f"{out}/{n}") for n in ("route_month_rates", "earlier_assigned_cost",
                                                              "order_cost_balance", "executive_summary"))
     again = jobs.fleet_balance_batch_run(spark, sample, output_location=out)
-    assert diff_rows(again, con, ref.FLEET_BALANCE_BATCH_RUN_SQL) == []
+    assert diff_tables(again, balance) == []
     # A finished layer is read back as stored; its chain is not planned or run again.
     from fleetledger.plans.batch_run import LayerWriter
 
@@ -53,7 +54,7 @@ def test_batch_run_resumes_without_redoing_layers(spark, sample, con):
         raise AssertionError("complete layer was rebuilt")
 
     stored = LayerWriter(spark, out).layer("order_cost_balance", fail, ["year_month"])
-    assert diff_rows(stored.select(*again.columns), con, ref.FLEET_BALANCE_BATCH_RUN_SQL) == []
+    assert diff_tables(stored.select(*again.columns), balance) == []
 
 
 def test_rates_refresh_follows_arrivals(spark, sample):
@@ -131,7 +132,7 @@ def test_streams_survive_restart_with_repeats(spark, sample, con):
     assert diff_rows(totals, both, ref.STREAM_ROUTE_CHARGE_TOTALS_SQL) == []
 
 
-def test_streamed_earlier_cost_retracts_and_matches_batch(spark, sample, con):
+def test_streamed_earlier_cost_retracts_and_matches_batch(spark, sample):
     folder = tempfile.mkdtemp(prefix="arrivals-")
     root = tempfile.mkdtemp(prefix="earlier-")
     names = ("change_header", "change_position", "tendering_process", "tendering_steps", "tendering_requests",
@@ -143,7 +144,7 @@ def test_streamed_earlier_cost_retracts_and_matches_batch(spark, sample, con):
             _split(spark, sample, folder, name, first)
         result = stream_earlier_assigned_cost(spark, {n: f"{folder}/{n}" for n in names}, t.transport_orders,
                                               t.carrier_master, root, DEFAULT)
-    assert diff_rows(result, con, ref.EARLIER_ASSIGNED_COST_SQL) == []
+    assert diff_tables(result, jobs.earlier_assigned_cost(spark, sample)) == []
 
 
 def test_balance_upsert_follows_arrivals(spark, sample):
@@ -165,7 +166,7 @@ def test_balance_upsert_follows_arrivals(spark, sample):
         df = getattr(t, name)
         df.filter(F.abs(F.xxhash64(*df.columns)) % 3 != 0).write.parquet(table_path(folder, name))
     got = order_balance_upsert(spark, folder, root, DEFAULT)
-    assert diff_rows(got, duckdb_over(folder), ref.ORDER_COST_BALANCE_SQL) == []
+    assert diff_tables(got, jobs.order_cost_balance(spark, folder)) == []
     t.transport_orders.write.mode("overwrite").parquet(table_path(folder, "transport_orders"))
     for name in growing:
         df = getattr(t, name)
@@ -174,4 +175,4 @@ def test_balance_upsert_follows_arrivals(spark, sample):
         later.write.mode("append").parquet(table_path(folder, name))
     for _ in range(2):
         got = order_balance_upsert(spark, folder, root, DEFAULT)
-        assert diff_rows(got, duckdb_over(folder), ref.ORDER_COST_BALANCE_SQL) == []
+        assert diff_tables(got, jobs.order_cost_balance(spark, folder)) == []
