@@ -30,7 +30,7 @@ ASCII_PATTERN = (r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t\n\r\f\vA-Za
 FIRST_CHARACTER = 0x4E00
 TO_CHARACTERS = {chr(b): chr(FIRST_CHARACTER + b) for b in range(256)}
 _TABLE = str.maketrans(TO_CHARACTERS)
-CACHED_PRE_TOKENS = 400_000
+CACHED_PRE_TOKENS = 200_000
 BATCH_CHARACTERS = 1 << 20
 
 

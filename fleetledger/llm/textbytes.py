@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -65,7 +65,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, _BASE, np.uint64)
     down = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
@@ -77,7 +77,7 @@ class RangeHash:
     """64-bit polynomial hashes of any byte ranges of one array, from prefix sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(22, int(len(data)).bit_length())
+        size = 1 << max(21, int(len(data)).bit_length())
         up, self.down = _powers(size)
         self.prefix = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=self.prefix[1:])
