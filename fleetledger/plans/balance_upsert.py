@@ -3,21 +3,19 @@
 An order's balance depends on its own attributes, its audit and tender
 rows (earlier cost, exclusions, lowest bid), the rate of its route and
 month, and the rank-1 contract of its route.  Each run collects the
-touched orders from those inputs only:
-
-* a stored order map (all order attributes, hashed) diffed with the current
-  orders gives new, changed and removed orders;
-* file streams over the audit and tender tables record the keys of new rows
-  per micro-batch; they are resolved to orders through the parent tables;
-* the route-month rates are refreshed incrementally and compared with the
-  previous rates, and the rank-1 contract per route with the previous one;
-  fleet orders on a changed route-month or route are touched.
-
-Only the touched orders are recomputed.  Their old and new month partitions
-are rewritten from the kept rows of those months plus the new rows.  If the
-route or carrier dimensions change, or on the first run, the fact is
-rebuilt in full.  The applied micro-batches and the maps are recorded after
-the merge, so an interrupted run is repeated from the same state.
+touched orders from what changed in those inputs:
+
+* the orders, with a hash of each row, are compared with those of the last
+  run;
+* files added to the audit and tender tables name keys, which are resolved
+  to orders through the parent tables;
+* the rates and rank-1 contracts are compared with those that the fact was
+  last computed with; fleet orders on a changed route-month or route are
+  touched.
+
+Only the touched orders are recomputed, and only the month partitions that
+hold or held them are rewritten.  A replaced or removed file, changed routes
+or carriers, or an unfinished earlier run rebuild the fact.
 """
 
 from __future__ import annotations
@@ -30,154 +28,78 @@ from pyspark.sql import functions as F
 from fleetledger.config import Settings
 from fleetledger.operators.balance import Balance
 from fleetledger.operators.tenders import rank1_carrier_cost
+from fleetledger.plans.applied_input import AppliedInput, added_rows, changed_rows, input_files, row_version
 from fleetledger.plans.rates_refresh import rates_incremental_refresh
 from fleetledger.sources.schemas import TABLE_SCHEMAS
-from fleetledger.sources.storage import cut_lineage, path_exists, publish_table
-from fleetledger.sources.tables import Tables, table_path
-from fleetledger.streaming.state_tables import read_table_stream
-
-# Streamed table -> key column recorded per micro-batch.
-WATCHED = {"change_header": "object_id", "change_position": "change_number", "tendering_process": "order_key",
-           "tendering_steps": "tendering_key", "tendering_requests": "step_key",
-           "tendering_responses": "request_key"}
-
-
-def _record(root: str, name: str, key: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        cols = [F.col(key).cast("long").alias("k")]
-        if name == "tendering_requests":
-            cols.append(F.col("order_key").cast("long").alias("o"))
-        else:
-            cols.append(F.lit(None).cast("long").alias("o"))
-        batch.select(*cols).distinct().write.mode("overwrite").parquet(f"{root}/touched/{name}/batch={batch_id}")
-    return write
-
-
-def _new_keys(spark: SparkSession, root: str, name: str, after: int) -> DataFrame:
-    path = f"{root}/touched/{name}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "k long, o long")
-    return spark.read.parquet(path).filter(F.col("batch") > after).select("k", "o").distinct()
+from fleetledger.sources.storage import cut_lineage, layer_complete, publish_table, read_published, replace_partitions
+from fleetledger.sources.tables import Tables
 
+WATCHED = ("change_header", "change_position", "tendering_process", "tendering_steps", "tendering_requests",
+           "tendering_responses")
 
-def _batches(spark: SparkSession, root: str) -> dict[str, int]:
-    out = {}
-    for name in WATCHED:
-        path = f"{root}/touched/{name}"
-        if path_exists(spark, path):
-            b = spark.read.parquet(path).agg(F.max("batch").alias("b")).first().b
-            if b is not None:
-                out[name] = int(b)
-    return out
 
-
-def _touched_by_inputs(spark: SparkSession, root: str, tables: Tables, applied: dict[str, int]) -> DataFrame:
+def _touched_by_inputs(tables: Tables, new: dict[str, DataFrame]) -> DataFrame:
     """Order keys of new audit and tender rows, resolved through the parent tables."""
-    keys = {name: _new_keys(spark, root, name, applied.get(name, -1)) for name in WATCHED}
-    hdr = tables.change_header.filter(F.col("object_class") == "TRANSPORT_ORDER").select("change_number", "object_id")
-    proc = tables.tendering_process.select("tendering_key", "order_key")
+    headers = tables.change_header.filter(F.col("object_class") == "TRANSPORT_ORDER").select(
+        "change_number", F.col("object_id").alias("order_key"))
+    process = tables.tendering_process.select("tendering_key", "order_key")
     steps = tables.tendering_steps.select("step_key", "tendering_key")
-    reqs = tables.tendering_requests.select("request_key", "step_key")
+    requests = tables.tendering_requests.select("request_key", "step_key")
+    by_step = new["tendering_requests"].select("step_key").union(
+        new["tendering_responses"].select("request_key").join(requests, "request_key").select("step_key"))
+    by_tendering = new["tendering_steps"].select("tendering_key").union(
+        by_step.join(steps, "step_key").select("tendering_key"))
     parts = [
-        keys["change_header"].select(F.col("k").alias("order_key")),
-        keys["change_position"].join(hdr, F.col("k") == F.col("change_number")).select(F.col("object_id").alias("order_key")),
-        keys["tendering_process"].select(F.col("k").alias("order_key")),
-        keys["tendering_steps"].join(proc, F.col("k") == F.col("tendering_key")).select("order_key"),
-        keys["tendering_requests"].join(steps, F.col("k") == F.col("step_key")).join(proc, "tendering_key")
-        .select("order_key"),
-        keys["tendering_requests"].select(F.col("o").alias("order_key")),
-        keys["tendering_responses"].join(reqs, F.col("k") == F.col("request_key")).join(steps, "step_key")
-        .join(proc, "tendering_key").select("order_key"),
+        new["change_header"].select(F.col("object_id").alias("order_key")),
+        new["change_position"].select("change_number").join(headers, "change_number").select("order_key"),
+        new["tendering_process"].select("order_key"),
+        new["tendering_requests"].select("order_key"),
+        by_tendering.join(process, "tendering_key").select("order_key"),
     ]
-    return reduce(DataFrame.unionByName, parts).filter(F.col("order_key").isNotNull()).distinct()
-
-
-def _changed_keys(current: DataFrame, previous: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values whose row differs (NULL-safe, all columns) between two small tables."""
-    cols = current.columns
-    c = current.select(*keys, F.struct(*cols).alias("_c"))
-    p = previous.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.struct(*cols).alias("_p"))
-    j = c.join(p, [c[k].eqNullSafe(p[f"_p_{k}"]) for k in keys], "full")
-    changed = j.filter(~F.coalesce(F.col("_c").eqNullSafe(F.col("_p")), F.lit(False)))
-    return changed.select(*[F.coalesce(F.col(k), F.col(f"_p_{k}")).alias(k) for k in keys]).distinct()
-
-
-def _fingerprint(df: DataFrame) -> str:
-    """Row count and summed row hashes of a small table, as text (stable across processes)."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-    return f"{row.n}:{row.h}"
+    return reduce(DataFrame.union, parts).where("order_key is not null").distinct()
 
 
 def order_balance_upsert(spark: SparkSession, location: str, root: str, cfg: Settings) -> DataFrame:
     """Bring the published balance fact up to date; returns the published rows."""
     root = root.rstrip("/")
-    fact_path = f"{root}/order_cost_balance"
-    for name, key in WATCHED.items():
-        (read_table_stream(spark, table_path(location, name), name).writeStream.foreachBatch(_record(root, name, key))
-         .option("checkpointLocation", f"{root}/checkpoints/{name}").trigger(availableNow=True)
-         .start().awaitTermination())
+    fact = f"{root}/order_cost_balance"
     tables = Tables(spark, location)
-    old_rates = spark.read.parquet(f"{root}/rates/route_month_rates") \
-        if path_exists(spark, f"{root}/rates/route_month_rates/_SUCCESS") else None
-    old_rates = cut_lineage(old_rates) if old_rates is not None else None
-    rates = rates_incremental_refresh(spark, location, f"{root}/rates", cfg)
-    rank1 = cut_lineage(rank1_carrier_cost(tables.contract_rates))
-    orders = cut_lineage(tables.transport_orders.select("order_key", "order_id",
-                                                        F.xxhash64(*tables.transport_orders.columns).alias("_v")))
-    dims = _fingerprint(tables.routes) + "|" + _fingerprint(tables.carrier_master)
-    meta = f"{root}/meta"
+    applied = AppliedInput(spark, root)
+    files = applied.keep("files", input_files(spark, location, WATCHED))
+    orders = applied.keep("orders", tables.transport_orders.select(
+        "order_key", "order_id", row_version(tables.transport_orders).alias("version")))
+    rates = applied.keep("rates", rates_incremental_refresh(spark, location, f"{root}/rates", cfg))
+    contracts = applied.keep("contracts", rank1_carrier_cost(tables.contract_rates))
+    dimensions = {name: applied.keep(name, getattr(tables, name)) for name in ("routes", "carrier_master")}
     no_orders = spark.createDataFrame([], TABLE_SCHEMAS["transport_orders"])
     like = Balance(tables.replace(transport_orders=no_orders), cfg, rates=rates).balance
-    full = not (path_exists(spark, f"{fact_path}/_SUCCESS") and path_exists(spark, f"{meta}/_SUCCESS")
-                and old_rates is not None)
-    if not full:
-        m = spark.read.parquet(meta).first()
-        full = m.dims != dims
-    if full:
-        publish_table(Balance(tables, cfg, rates=rates).balance, fact_path, ["year_month"])
+
+    new = None
+    if applied.has_before and layer_complete(spark, fact) and all(
+            changed_rows(now, applied.before(name)).isEmpty() for name, now in dimensions.items()):
+        new = added_rows(spark, location, files, applied.before("files"), WATCHED)
+    if new is None:
+        publish_table(Balance(tables, cfg, rates=rates).balance, fact, ["year_month"])
     else:
-        applied = {r.table_name: int(r.batch) for r in spark.read.parquet(f"{root}/applied").collect()} \
-            if path_exists(spark, f"{root}/applied/_SUCCESS") else {}
-        prev_orders = spark.read.parquet(f"{root}/orders")
-        by_order = _changed_keys(orders, prev_orders, ["order_key"])
-        by_input = _touched_by_inputs(spark, root, tables, applied)
-        published = cut_lineage(spark.read.schema(like.schema).parquet(fact_path).select(*like.columns))
-        ids = tables.transport_orders.select("order_key", "order_id", "source_location_id", "destination_location_id",
-                                             "ship_date")
-        rate_keys = _changed_keys(rates.select("route_key", "year_month", "avg_spot_rate_cost",
-                                               "avg_non_spot_rate_cost"),
-                                  old_rates.select("route_key", "year_month", "avg_spot_rate_cost",
-                                                   "avg_non_spot_rate_cost"), ["route_key", "year_month"])
-        rank_keys = _changed_keys(rank1, spark.read.parquet(f"{root}/rank1"), ["route_key"])
-        by_rates = (published.join(rate_keys, ["route_key", "year_month"], "left_semi")
-                    .unionByName(published.join(rank_keys, "route_key", "left_semi"))
-                    .select("order_id"))
-        touched_keys = by_order.unionByName(by_input).distinct()
-        touched_ids = cut_lineage(
-            ids.join(touched_keys, "order_key", "left_semi").select("order_id")
-            .unionByName(by_rates).unionByName(
-                prev_orders.join(touched_keys, "order_key", "left_semi").select("order_id"))
-            .filter(F.col("order_id").isNotNull()).distinct())
-        scope = tables.transport_orders.join(touched_ids, "order_id", "left_semi")
+        published = read_published(spark, fact, like)
+        new_rates = changed_rows(rates, applied.before("rates")).select("route_key", "year_month")
+        new_contracts = changed_rows(contracts, applied.before("contracts")).select("route_key")
+        touched = cut_lineage(
+            changed_rows(orders, applied.before("orders")).select("order_id")
+            .union(orders.join(_touched_by_inputs(tables, new), "order_key", "left_semi").select("order_id"))
+            .union(published.join(new_rates, ["route_key", "year_month"], "left_semi").select("order_id"))
+            .union(published.join(new_contracts, "route_key", "left_semi").select("order_id"))
+            .where("order_id is not null").distinct())
+        scope = tables.transport_orders.join(touched, "order_id", "left_semi")
         fresh = cut_lineage(Balance(tables.replace(transport_orders=scope), cfg, rates=rates).balance)
-        months = {r.year_month for r in published.join(touched_ids, "order_id", "left_semi")
-                  .select("year_month").union(fresh.select("year_month")).distinct().collect()}
         # One value per calendar month: a small, bounded set.
+        months = {r.year_month for r in published.join(touched, "order_id", "left_semi").select("year_month")
+                  .union(fresh.select("year_month")).distinct().collect()}
         if months:
-            cond = F.col("year_month").isin([m for m in months if m is not None])
+            in_months = F.col("year_month").isin([m for m in months if m is not None])
             if None in months:
-                cond = cond | F.col("year_month").isNull()
-            kept = published.filter(cond).join(touched_ids, "order_id", "left_anti")
-            content = cut_lineage(kept.unionByName(fresh))
-            present = {r.year_month for r in content.select("year_month").distinct().collect()}
-            if months - present:
-                rest = published.filter(~F.coalesce(cond, F.lit(False)))
-                publish_table(cut_lineage(rest.unionByName(content)), fact_path, ["year_month"])
-            else:
-                publish_table(content, fact_path, ["year_month"], dynamic=True)
-    publish_table(orders, f"{root}/orders")
-    publish_table(rank1, f"{root}/rank1")
-    spark.createDataFrame([(dims,)], "dims string").write.mode("overwrite").parquet(meta)
-    spark.createDataFrame(sorted(_batches(spark, root).items()), "table_name string, batch bigint").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{root}/applied")
-    return spark.read.schema(like.schema).parquet(fact_path).select(*like.columns)
+                in_months = in_months | F.col("year_month").isNull()
+            kept = published.filter(in_months).join(touched, "order_id", "left_anti")
+            replace_partitions(cut_lineage(kept.unionByName(fresh)), fact, "year_month", months)
+    applied.finish()
+    return read_published(spark, fact, like)

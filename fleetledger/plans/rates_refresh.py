@@ -1,21 +1,16 @@
 """Incremental refresh of the published route-month rate table.
 
 A route-month's rates depend on the charge lines and tender-log lines of
-the orders shipped that month, and on those orders' own attributes.  Each
-run therefore finds the touched months from new input only:
+the orders shipped that month, on those orders' own attributes, and on the
+routes.  Each run finds the touched months from what changed in the input:
 
-* new charge lines and new order-log lines arrive as files; file streams
-  (with checkpoints) record, per micro-batch, the order numbers and order
-  nodes they mention;
-* a stored map of order number → ship month, compared with the current
-  orders, yields new, changed and removed orders, with both their old and
-  new months.
+* files added to the charge and log tables name the orders they concern;
+* the orders, with a hash of each row, are compared with those of the last
+  run, which yields the old and new months of all that differ.
 
 Only the touched months are recomputed (the month filter reaches the
-orders scan), then merged into the month-partitioned table.  The applied
-micro-batches and the order map are recorded after the merge; a run that
-stops earlier is repeated from the same state and rewrites the same
-partitions, so reruns change nothing and restarts never double count.
+orders scan) and replaced in the month-partitioned table.  A replaced or
+removed file, changed routes or an unfinished earlier run rebuild it.
 """
 
 from __future__ import annotations
@@ -27,117 +22,65 @@ from pyspark.sql import functions as F
 
 from fleetledger.config import Settings
 from fleetledger.functions.dates import month_label
-from fleetledger.operators.rates import latest_tender_class, ftl_charge_lines, route_month_rates
+from fleetledger.operators.rates import ftl_charge_lines, latest_tender_class, route_month_rates
+from fleetledger.plans.applied_input import AppliedInput, added_rows, changed_rows, input_files, row_version
 from fleetledger.sources.schemas import TABLE_SCHEMAS
-from fleetledger.sources.storage import cut_lineage, path_exists, publish_table, read_published
-from fleetledger.sources.tables import Tables, table_path
-from fleetledger.streaming.state_tables import read_table_stream
+from fleetledger.sources.storage import cut_lineage, layer_complete, publish_table, read_published, replace_partitions
+from fleetledger.sources.tables import Tables
 
-WATCHED = {"freight_order_charges": "freight_order_number", "transport_order_change_log": "parent_key"}
-
-
-def _record_keys(root: str, name: str, key: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col(key).cast("string").alias("k")).distinct() \
-            .write.mode("overwrite").parquet(f"{root}/touched/{name}/batch={batch_id}")
-    return write
-
-
-def _max_batches(spark: SparkSession, root: str) -> dict[str, int]:
-    out = {}
-    for name in WATCHED:
-        path = f"{root}/touched/{name}"
-        if path_exists(spark, path):
-            b = spark.read.parquet(path).agg(F.max("batch").alias("b")).first().b
-            if b is not None:
-                out[name] = int(b)
-    return out
-
-
-def _applied(spark: SparkSession, root: str) -> dict[str, int]:
-    if not path_exists(spark, f"{root}/applied/_SUCCESS"):
-        return {}
-    return {r.table_name: int(r.batch) for r in spark.read.parquet(f"{root}/applied").collect()}
-
-
-def _touched_keys(spark: SparkSession, root: str, name: str, after: int) -> DataFrame:
-    path = f"{root}/touched/{name}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "k string")
-    return spark.read.parquet(path).filter(F.col("batch") > after).select("k").distinct()
+WATCHED = ("freight_order_charges", "transport_order_change_log")
 
 
 def _order_months(orders: DataFrame) -> DataFrame:
-    """The order attributes a route-month depends on, one row per order."""
-    return orders.select("order_key", "order_id", "order_node_key",
-                         month_label(F.col("ship_date")).alias("year_month"),
-                         F.xxhash64(*orders.columns).alias("_version"))
+    return orders.select("order_id", "order_node_key", month_label(F.col("ship_date")).alias("year_month"),
+                         row_version(orders).alias("version"))
 
 
 def _month_filter(months: list[str]) -> F.Column:
     """Ship-date ranges of the given months, as comparisons the scan can push down."""
-    cond = None
+    cond = F.lit(False)
     for m in months:
         first = dt.date(int(m[:4]), int(m[5:7]), 1)
         nxt = dt.date(first.year + (first.month == 12), first.month % 12 + 1, 1)
-        c = (F.col("ship_date") >= F.lit(first)) & (F.col("ship_date") < F.lit(nxt))
-        cond = c if cond is None else cond | c
-    return cond if cond is not None else F.lit(False)
+        cond = cond | ((F.col("ship_date") >= F.lit(first)) & (F.col("ship_date") < F.lit(nxt)))
+    return cond
+
+
+def _touched_months(orders: DataFrame, before: DataFrame, new: dict[str, DataFrame]) -> list[str]:
+    charges, log = (new[name] for name in WATCHED)
+    touched = (changed_rows(orders, before).select("year_month")
+               .union(orders.join(charges, F.col("order_id") == F.col("freight_order_number"), "left_semi")
+                      .select("year_month"))
+               .union(orders.join(log, F.col("order_node_key") == F.col("parent_key"), "left_semi")
+                      .select("year_month")))
+    # One value per calendar month: a small, bounded list.
+    return sorted(r.year_month for r in touched.where("year_month is not null").distinct().collect())
 
 
 def rates_incremental_refresh(spark: SparkSession, location: str, root: str, cfg: Settings) -> DataFrame:
     """Bring the published route-month rates up to date with the tables at ``location``."""
     root = root.rstrip("/")
     published = f"{root}/route_month_rates"
-    for name, key in WATCHED.items():
-        (read_table_stream(spark, table_path(location, name), name).writeStream
-         .foreachBatch(_record_keys(root, name, key))
-         .option("checkpointLocation", f"{root}/checkpoints/{name}").trigger(availableNow=True)
-         .start().awaitTermination())
-
     tables = Tables(spark, location)
-    current = cut_lineage(_order_months(tables.transport_orders))
-    applied, latest = _applied(spark, root), _max_batches(spark, root)
-    no_orders = spark.createDataFrame([], TABLE_SCHEMAS["transport_orders"])
-    like = route_month_rates(*_inputs(tables.replace(transport_orders=no_orders), cfg), tables.routes)
-    have_table = path_exists(spark, f"{published}/_SUCCESS")
-    have_map = path_exists(spark, f"{root}/order_months/_SUCCESS")
-
-    if not have_table or not have_map:
-        months = None
-    else:
-        previous = spark.read.parquet(f"{root}/order_months")
-        changed = (current.alias("c").join(previous.alias("p"), F.col("c.order_key") == F.col("p.order_key"), "full")
-                   .filter(~F.coalesce(F.col("c._version") == F.col("p._version"), F.lit(False))))
-        by_change = changed.select(F.explode(F.array_distinct(F.array("c.year_month", "p.year_month"))).alias("m"))
-        charge_keys = _touched_keys(spark, root, "freight_order_charges", applied.get("freight_order_charges", -1))
-        log_keys = _touched_keys(spark, root, "transport_order_change_log",
-                                 applied.get("transport_order_change_log", -1))
-        by_charge = current.join(charge_keys, current["order_id"] == charge_keys["k"], "left_semi")
-        by_log = current.join(log_keys, current["order_node_key"].cast("string") == log_keys["k"], "left_semi")
-        by_input = by_charge.unionByName(by_log).select(F.col("year_month").alias("m"))
-        # One value per calendar month: a small, bounded list.
-        months = sorted({r.m for r in by_change.unionByName(by_input).distinct().collect() if r.m is not None})
-
-    if months is None:
-        fresh = route_month_rates(*_inputs(tables, cfg), tables.routes)
-        publish_table(fresh, published, ["year_month"])
-    elif months:
+    applied = AppliedInput(spark, root)
+    files = applied.keep("files", input_files(spark, location, WATCHED))
+    orders = applied.keep("orders", _order_months(tables.transport_orders))
+    routes = applied.keep("routes", tables.routes)
+
+    new = None
+    if applied.has_before and layer_complete(spark, published) and changed_rows(routes, applied.before("routes")).isEmpty():
+        new = added_rows(spark, location, files, applied.before("files"), WATCHED)
+    if new is None:
+        publish_table(_rates(tables, cfg), published, ["year_month"])
+    elif months := _touched_months(orders, applied.before("orders"), new):
         scoped = tables.replace(transport_orders=tables.transport_orders.filter(_month_filter(months)))
-        fresh = cut_lineage(route_month_rates(*_inputs(scoped, cfg), tables.routes))
-        present = {r.year_month for r in fresh.select("year_month").distinct().collect()}
-        if set(months) - present:
-            old = read_published(spark, published, like).filter(~F.col("year_month").isin(months))
-            publish_table(cut_lineage(old.unionByName(fresh)), published, ["year_month"])
-        else:
-            publish_table(fresh, published, ["year_month"], dynamic=True)
-    publish_table(current, f"{root}/order_months")
-    spark.createDataFrame(sorted(latest.items()), "table_name string, batch bigint").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{root}/applied")
-    return read_published(spark, published, like)
-
-
-def _inputs(tables: Tables, cfg: Settings) -> tuple[DataFrame, DataFrame]:
+        replace_partitions(cut_lineage(_rates(scoped, cfg)), published, "year_month", months)
+    applied.finish()
+    no_orders = spark.createDataFrame([], TABLE_SCHEMAS["transport_orders"])
+    return read_published(spark, published, _rates(tables.replace(transport_orders=no_orders), cfg))
+
+
+def _rates(tables: Tables, cfg: Settings) -> DataFrame:
     lines = ftl_charge_lines(tables.transport_orders, tables.freight_order_charges, cfg)
     classes = latest_tender_class(tables.transport_orders, tables.transport_order_change_log, cfg)
-    return lines, classes
+    return route_month_rates(lines, classes, tables.routes)

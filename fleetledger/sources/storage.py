@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,6 +32,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def layer_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
@@ -45,6 +53,18 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
+    """Replace the partitions ``values`` of a stored table by the rows of ``df``; others keep their files.
+
+    A partition for which ``df`` has no rows becomes empty.
+    """
+    present = {r[0] for r in df.select(column).distinct().collect()}
+    publish_table(df, path, [column], dynamic=True)
+    for value in set(values) - present:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        df.where(F.lit(False)).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={name}")
+
+
 def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a published layer back with the schema and column order of the plan that built it.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetledger.config import Settings
 from fleetledger.operators.earlier_cost import EarlierCost
 from fleetledger.sources.schemas import TABLE_SCHEMAS
-from fleetledger.sources.storage import cut_lineage, path_exists, publish_table
+from fleetledger.sources.storage import cut_lineage, path_exists, publish_table, replace_partitions
 from fleetledger.sources.tables import Tables
 from fleetledger.streaming.state_tables import read_table_stream
 
@@ -141,13 +141,7 @@ def stream_earlier_assigned_cost(spark: SparkSession, sources: dict[str, str], o
             buckets = [r.bucket for r in touched_ids.select("bucket").distinct().collect()]
             kept = old.filter(F.col("bucket").isin(buckets)).join(touched_ids.select("order_id"), "order_id",
                                                                    "left_anti")
-            content = cut_lineage(kept.unionByName(fresh))
-            present = {r.bucket for r in content.select("bucket").distinct().collect()}
-            if set(buckets) - present:
-                rest = old.filter(~F.col("bucket").isin(buckets))
-                publish_table(cut_lineage(rest.unionByName(content)), result_path, ["bucket"])
-            elif buckets:
-                publish_table(content, result_path, ["bucket"], dynamic=True)
+            replace_partitions(cut_lineage(kept.unionByName(fresh)), result_path, "bucket", buckets)
         else:
             publish_table(fresh, result_path, ["bucket"])
         f.mark_applied(latest)

@@ -24,7 +24,7 @@ from fleetledger.functions.money import MONEY, euro_amount
 from fleetledger.operators.orders import attach_routes
 from fleetledger.operators.rates import tender_flags
 from fleetledger.sources.schemas import TABLE_SCHEMAS
-from fleetledger.sources.storage import path_exists, stream_source_path
+from fleetledger.sources.storage import list_folders, path_exists, stream_source_path
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -63,18 +63,11 @@ def _latest_snapshot(spark: SparkSession, state_path: str):
     root = _snapshot_root(state_path)
     if not path_exists(spark, root):
         return None
-    done = [int(p.split("=")[1]) for p in _list_dirs(spark, root) if p.startswith("upto=")
+    done = [int(p.split("=")[1]) for p in list_folders(spark, root) if p.startswith("upto=")
             and path_exists(spark, f"{root}/{p}/_SUCCESS")]
     return max(done) if done else None
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def latest_state(spark: SparkSession, state_path: str, keys: list[str], like: DataFrame) -> DataFrame:
     """Per key, the current state: the newest snapshot merged with the batches written after it.
 
@@ -99,7 +92,7 @@ def snapshot_state(spark: SparkSession, state_path: str, keys: list[str], like:
     """Fold the state into a new snapshot once enough batches arrived since the last one."""
     if not path_exists(spark, state_path):
         return
-    batches = [int(p.split("=")[1]) for p in _list_dirs(spark, state_path) if p.startswith("batch=")]
+    batches = [int(p.split("=")[1]) for p in list_folders(spark, state_path) if p.startswith("batch=")]
     upto = _latest_snapshot(spark, state_path)
     newer = [b for b in batches if upto is None or b > upto]
     if len(newer) < min_new_batches:
