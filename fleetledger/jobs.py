@@ -417,24 +417,23 @@ def orphan_reference_check(spark: SparkSession, location: str) -> DataFrame:
 
 
 def operational_table_validation(spark: SparkSession, location: str) -> DataFrame:
-    """Expected columns and types of every input table; failed tables stop a run."""
+    """Expected columns and types of every input table; a failed table raises an error."""
     from fleetledger.sources.validation import operational_table_validation as validate
-    return validate(spark, location)
+    from fleetledger.sources.validation import require_valid
+    return require_valid(validate(spark, location))
 
 
 # Exchange, publishing and incremental maintenance
 
 def dimension_csv_roundtrip(spark: SparkSession, location: str) -> DataFrame:
-    """Write routes and carriers as reporting-tool CSV and read routes back."""
-    from fleetledger.sources.csv import read_dimension_csv, write_dimension_csv
-    from fleetledger.sources.schemas import TABLE_SCHEMAS
+    """Write routes and carriers as reporting-tool CSV and read both back; returns the routes."""
+    from fleetledger.sources.csv import exchange_dimension
     from fleetledger.sources.storage import shared_folder
 
     t = _t(spark, location)
     folder = shared_folder(spark, "dimension-csv")
-    write_dimension_csv(t.routes, f"{folder}/routes")
-    write_dimension_csv(t.carrier_master, f"{folder}/carrier_master")
-    return read_dimension_csv(spark, f"{folder}/routes", TABLE_SCHEMAS["routes"])
+    exchange_dimension(t.carrier_master, f"{folder}/carrier_master")
+    return exchange_dimension(t.routes, f"{folder}/routes")
 
 
 def fleet_balance_batch_run(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
@@ -487,12 +486,12 @@ def _stream_folders(spark: SparkSession, purpose: str, state: str | None, checkp
 
 def stream_current_carrier(spark: SparkSession, location: str, state: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
-    """Current carrier per order, kept by a stream over audit positions."""
+    """Current carrier per order, kept by a stream over audit headers and positions."""
     from fleetledger.sources.tables import table_path
     from fleetledger.streaming.state_tables import stream_current_carrier as run
 
     state, checkpoint = _stream_folders(spark, "current-carrier", state, checkpoint)
-    return run(spark, table_path(location, "change_position"), _t(spark, location).change_header, state, checkpoint)
+    return run(spark, table_path(location, "change_position"), table_path(location, "change_header"), state, checkpoint)
 
 
 def stream_latest_tender_type(spark: SparkSession, location: str, cfg: Settings = DEFAULT,

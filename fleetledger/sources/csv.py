@@ -4,8 +4,8 @@ The tool expects UTF-8 with a byte-order mark, a header row and RFC 4180
 quoting (quotes doubled).  Spark's CSV writer has no byte-order-mark
 option, so the mark is written as the first character of the header: the
 first column is renamed to U+FEFF + its name for the write.  Reading uses
-the explicit schema, so the header line (mark included) is skipped and
-never becomes a column name; malformed lines fail the read.
+the explicit schema; a header with other names or another order, or a
+malformed line, fails the read.
 
 NULL is written as an empty field and the empty string as ``""``.  On
 reading, the parser's NULL marker is a character that never occurs in the
@@ -33,5 +33,14 @@ def write_dimension_csv(df: DataFrame, path: str) -> None:
 
 def read_dimension_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).options(**_OPTIONS)
-            .option("nullValue", "\u0000").option("mode", "FAILFAST").option("enforceSchema", "true")
+            .option("nullValue", "\u0000").option("mode", "FAILFAST").option("enforceSchema", "false")
             .csv(path))
+
+
+def exchange_dimension(df: DataFrame, path: str) -> DataFrame:
+    """Write a dimension and read it back; raises an error if any row differs."""
+    write_dimension_csv(df, path)
+    back = read_dimension_csv(df.sparkSession, path, df.schema)
+    if not (back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()):
+        raise ValueError(f"rows changed on their way through {path}")
+    return back

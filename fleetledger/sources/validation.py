@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetledger.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS
+from fleetledger.sources.storage import is_directory
 from fleetledger.sources.tables import scan_table, table_path
 
 
@@ -15,30 +18,38 @@ class InputValidationError(RuntimeError):
     """Raised when an operational table does not match its expected schema."""
 
 
-def _compare(expected, actual) -> tuple[str, str, int]:
-    have = {f.name: f.dataType for f in actual.fields}
-    want = {f.name: f.dataType for f in expected.fields}
-    missing = sorted(n for n in want if n not in have)
-    mismatched = sorted(n for n in want if n in have and have[n] != want[n])
-    extra = sum(1 for n in have if n not in want)
-    return ", ".join(missing), ", ".join(mismatched), extra
+def _stored_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The different schemas among a table's files, each taken from the file's own footer."""
+    reader = spark.read.option("basePath", path) if is_directory(spark, path) else spark.read
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        found = {schema.json(): schema for schema in pool.map(lambda file: reader.parquet(file).schema, files)}
+    return list(found.values())
+
+
+def _compare(expected: T.StructType, stored: list[T.StructType]) -> tuple[str, str, int]:
+    want = {f.name: f.dataType for f in expected}
+    missing, mismatched, extra = set(), set(), set()
+    for schema in stored:
+        have = {f.name: f.dataType for f in schema}
+        missing |= want.keys() - have.keys()
+        mismatched |= {n for n in want.keys() & have.keys() if have[n] != want[n]}
+        extra |= have.keys() - want.keys()
+    return ", ".join(sorted(missing)), ", ".join(sorted(mismatched)), len(extra)
 
 
 def operational_table_validation(spark: SparkSession, location: str,
                                  names: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """One row per table: rows read, missing columns, type mismatches, extra columns, status.
 
-    The stored schema comes from the files' own metadata; the rows are
-    counted by a Spark scan with the explicit schema.
+    A column counts as missing or mismatched if it is so in any file of the
+    table; the rows are counted by a Spark scan with the explicit schema.
     """
     parts = []
     for name in names:
-        stored = spark.read.parquet(table_path(location, name)).schema
-        missing, mismatched, extra = _compare(TABLE_SCHEMAS[name], stored)
+        missing, mismatched, extra = _compare(TABLE_SCHEMAS[name], _stored_schemas(spark, table_path(location, name)))
         ok = not missing and not mismatched
-        counted = scan_table(spark, location, name).select(F.lit(1).alias("_one")) if ok else \
-            spark.read.parquet(table_path(location, name)).select(F.lit(1).alias("_one"))
-        parts.append(counted.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        parts.append(scan_table(spark, location, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(missing).alias("missing_columns"),
             F.lit(mismatched).alias("type_mismatches"), F.lit(extra).cast("int").alias("extra_columns"),
             F.lit("ok" if ok else "failed").alias("status")))

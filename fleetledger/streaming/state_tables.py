@@ -8,8 +8,7 @@ so restarting from the checkpoint never double counts.  Readers take,
 per key, the row of the highest batch id, which holds the latest state.
 
 No watermark is set: late rows must still update their key (nothing is
-dropped for lateness), and the state is one row per key, bounded by the
-number of keys rather than by the stream's length.
+dropped for lateness), and the state is one row per key.
 """
 
 from __future__ import annotations
@@ -104,35 +103,43 @@ def snapshot_state(spark: SparkSession, state_path: str, keys: list[str], like:
 # Current carrier per order from the audit log.
 
 def carrier_change_stream(positions: DataFrame, header: DataFrame) -> DataFrame:
-    """Carrier changes per (object, document): the highest (time, new value) seen so far."""
+    """Per change document, its headers and its highest new carrier, whichever of them lands first.
+
+    A document waits in the state until its other half lands, so the state
+    holds one small row per document.
+    """
     h = (header.filter(F.col("object_class") == "TRANSPORT_ORDER")
-         .select("change_number", "object_id",
-                 audit_timestamp(F.col("change_date"), F.col("change_time")).alias("change_timestamp")))
-    p = positions.filter(F.col("field_name") == "CARRIER_ID").select("change_number", "new_value")
-    return (p.join(h, "change_number")
-            .groupBy("object_id", "change_number")
-            .agg(F.max(F.struct("change_timestamp", "new_value")).alias("best")))
+         .select("change_number", F.struct("object_id", audit_timestamp(F.col("change_date"), F.col("change_time"))
+                                           .alias("change_timestamp")).alias("header"),
+                 F.lit(None).cast("string").alias("new_value"), F.lit(False).alias("changed")))
+    p = positions.filter(F.col("field_name") == "CARRIER_ID").select(
+        "change_number", F.lit(None).cast(h.schema["header"].dataType).alias("header"), "new_value",
+        F.lit(True).alias("changed"))
+    return h.unionByName(p).filter(F.col("change_number").isNotNull()).groupBy("change_number").agg(
+        F.collect_set("header").alias("headers"), F.max("new_value").alias("new_value"),
+        F.max("changed").alias("changed"))
 
 
 def current_carrier_from_state(docs: DataFrame) -> DataFrame:
     """Fold per-document states into one row per object."""
-    flat = docs.select("object_id", "change_number", F.col("best.change_timestamp").alias("change_timestamp"),
-                       F.col("best.new_value").alias("new_value"))
+    flat = docs.filter("changed").select("change_number", "new_value", F.inline("headers"))
     return flat.groupBy("object_id").agg(
         F.max(F.struct("change_timestamp", "change_number", "new_value")).alias("c"),
-        F.count(F.lit(1)).cast("bigint").alias("changes_seen")).select(
+        F.count_distinct("change_number").alias("changes_seen")).select(
         "object_id", F.col("c.new_value").alias("current_carrier_id"), F.col("c.change_timestamp").alias("change_timestamp"),
         F.col("c.change_number").alias("change_number"), "changes_seen")
 
 
-def stream_current_carrier(spark: SparkSession, positions_path: str, header: DataFrame, state_path: str,
+def stream_current_carrier(spark: SparkSession, positions_path: str, header_path: str, state_path: str,
                            checkpoint: str) -> DataFrame:
     """Run the carrier stream to the end of its input and return the current carriers."""
-    agg = carrier_change_stream(read_table_stream(spark, positions_path, "change_position"), header)
+    agg = carrier_change_stream(read_table_stream(spark, positions_path, "change_position"),
+                                read_table_stream(spark, header_path, "change_header"))
     run_update_stream(agg, state_path, checkpoint).awaitTermination()
-    like = carrier_change_stream(spark.createDataFrame([], TABLE_SCHEMAS["change_position"]), header)
-    snapshot_state(spark, state_path, ["object_id", "change_number"], like)
-    return current_carrier_from_state(latest_state(spark, state_path, ["object_id", "change_number"], like))
+    like = carrier_change_stream(*[spark.createDataFrame([], TABLE_SCHEMAS[name])
+                                   for name in ("change_position", "change_header")])
+    snapshot_state(spark, state_path, ["change_number"], like)
+    return current_carrier_from_state(latest_state(spark, state_path, ["change_number"], like))
 
 
 # Latest tender-type line per order node.

@@ -100,10 +100,11 @@ def test_streams_survive_restart_with_repeats(spark, sample, con):
     folder = tempfile.mkdtemp(prefix="arrivals-")
     state = tempfile.mkdtemp(prefix="state-")
     for first in (True, False):
-        for name in ("change_position", "transport_order_change_log", "freight_order_charges"):
+        # Headers are split as well, so many positions land before theirs.
+        for name in ("change_header", "change_position", "transport_order_change_log", "freight_order_charges"):
             _split(spark, sample, folder, name, first)
         from fleetledger.streaming import state_tables as st
-        carrier = st.stream_current_carrier(spark, f"{folder}/change_position", Tables(spark, sample).change_header,
+        carrier = st.stream_current_carrier(spark, f"{folder}/change_position", f"{folder}/change_header",
                                             f"{state}/c", f"{state}/c-ck")
         tender = st.stream_latest_tender_type(spark, f"{folder}/transport_order_change_log", f"{state}/t",
                                               f"{state}/t-ck", DEFAULT)
@@ -113,10 +114,9 @@ def test_streams_survive_restart_with_repeats(spark, sample, con):
                                                DEFAULT)
         if first:
             # Fold the first arrival into snapshots so later reads merge snapshot and newer batches.
-            header = Tables(spark, sample).change_header
-            empty = spark.createDataFrame([], TABLE_SCHEMAS["change_position"])
-            st.snapshot_state(spark, f"{state}/c", ["object_id", "change_number"],
-                              st.carrier_change_stream(empty, header), min_new_batches=1)
+            empty = [spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in ("change_position", "change_header")]
+            st.snapshot_state(spark, f"{state}/c", ["change_number"], st.carrier_change_stream(*empty),
+                              min_new_batches=1)
             st.snapshot_state(spark, f"{state}/r", ["route_key", "charge_month"],
                               st.route_charge_stream(spark.createDataFrame([], TABLE_SCHEMAS["freight_order_charges"]),
                                                      t.transport_orders, t.routes,

@@ -39,6 +39,16 @@ def test_validation_fails_on_changed_extract(spark, data_dir):
         require_valid(report)
 
 
+def test_validation_checks_every_file(spark, data_dir):
+    # A made-up extract whose second file lacks a column.
+    folder = tempfile.mkdtemp(prefix="partly-broken-")
+    routes = spark.read.parquet(table_path(str(data_dir / "sf0.001"), "routes"))
+    routes.write.parquet(table_path(folder, "routes"))
+    routes.drop("lane_key").write.mode("append").parquet(table_path(folder, "routes"))
+    report = operational_table_validation(spark, folder, ("routes",)).first()
+    assert (report.status, report.missing_columns, report.row_count) == ("failed", "lane_key", 2 * routes.count())
+
+
 def test_csv_roundtrip_keeps_marks_quotes_and_nulls(spark, data_dir):
     routes = spark.read.schema(TABLE_SCHEMAS["routes"]).parquet(table_path(str(data_dir / "sf0.001"), "routes"))
     # Made-up odd rows: a quoted comma, a quote, an arrow, padding blanks, an empty string and a NULL.
@@ -64,6 +74,20 @@ def test_csv_read_fails_on_malformed_line(spark):
         read_dimension_csv(spark, folder, T.StructType.fromDDL(schema)).collect()
 
 
+def test_csv_read_fails_on_swapped_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-swapped-")
+    with open(f"{folder}/part.csv", "w", encoding="utf-8") as fh:
+        fh.write("\ufeffsource_city,destination_city\nWien,Brno\n")
+    read_dimension_csv(spark, folder, T.StructType.fromDDL("source_city string, destination_city string")).collect()
+    with pytest.raises(Exception, match="header"):
+        read_dimension_csv(spark, folder, T.StructType.fromDDL("destination_city string, source_city string")).collect()
+
+
+def test_dimensions_come_back_from_csv(spark, data_dir):
+    sample = str(data_dir / "sf0.001")
+    assert jobs.dimension_csv_roundtrip(spark, sample).count() == spark.read.parquet(table_path(sample, "routes")).count()
+
+
 def _ranks_ok(values, got, q):
     n = len(values)
     s = sorted(values)
