@@ -4,7 +4,8 @@ Layers are published one after another and each is read back by the next,
 which cuts the lineage: a lost executor costs at most the current layer.
 A layer whose ``_SUCCESS`` marker exists is complete, so a run that
 stopped part-way and is started again with the same parameters skips
-finished layers and overwrites the unfinished one.
+finished layers and overwrites the unfinished one.  Other parameters need
+an output folder of their own.
 """
 
 from __future__ import annotations
@@ -63,6 +64,19 @@ class LayerWriter:
         schema = T.StructType.fromJson(json.loads(stored))
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
+    def require_same(self, parameters: str) -> None:
+        """Raise an error if the folder holds layers made with other parameters."""
+        path = f"{self.root}/_parameters"
+        if layer_complete(self.spark, path):
+            same = self.spark.read.schema("parameters string").parquet(path).first().parameters == parameters
+        else:
+            same = not any(self.complete(name) for name in LAYERS)
+        if not same:
+            raise ValueError(f"{self.root} holds layers of another input or other settings")
+        if not layer_complete(self.spark, path):
+            self.spark.createDataFrame([(parameters,)], "parameters string").coalesce(1) \
+                .write.mode("overwrite").parquet(path)
+
 
 def fleet_balance_batch_run(spark: SparkSession, input_location: str, output_location: str,
                             cfg: Settings) -> DataFrame:
@@ -71,6 +85,7 @@ def fleet_balance_batch_run(spark: SparkSession, input_location: str, output_loc
     Returns the published balance fact's rows.
     """
     out = LayerWriter(spark, output_location)
+    out.require_same(f"{input_location.rstrip('/')} {cfg}")
     if not all(out.complete(name) for name in LAYERS):
         # Validation runs before anything new is published.
         require_valid(operational_table_validation(spark, input_location))

@@ -57,6 +57,16 @@ def test_batch_run_resumes_without_redoing_layers(spark, sample):
     assert diff_tables(stored.select(*again.columns), balance) == []
 
 
+def test_layers_of_other_settings_are_refused(spark):
+    from fleetledger.plans.batch_run import LayerWriter
+
+    out = LayerWriter(spark, tempfile.mkdtemp(prefix="run-"))
+    out.require_same("a")
+    out.require_same("a")
+    with pytest.raises(ValueError, match="other settings"):
+        out.require_same("b")
+
+
 def test_rates_refresh_follows_arrivals(spark, sample):
     """Orders, charges and log lines arrive in two extracts; the table tracks a fresh computation."""
     from fleetledger.plans.rates_refresh import rates_incremental_refresh
