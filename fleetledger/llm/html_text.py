@@ -16,8 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title object iframe svg math datalist audio video canvas "
-                   "select".split())
+HIDDEN = frozenset("head script style template noscript title object iframe datalist audio video canvas "
+                   "annotation annotation-xml desc metadata defs symbol".split())
+#: Anything else closes an open head.
+HEAD_PARTS = frozenset("head title base basefont bgsound link meta style script noscript template".split())
+#: Drawings show only the text of their text elements.
+DRAWING = {"svg", "g"}
 #: Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 BLOCK = SPACED | frozenset("html body div section article aside header footer nav main address li dt dd form "
@@ -25,9 +29,11 @@ BLOCK = SPACED | frozenset("html body div section article aside header footer na
 #: Opening one of these tags closes the open elements named, searched up to the elements after the bar.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
-    "tbody": ({"tbody", "thead", "tfoot", "caption"}, {"table"}), "tfoot": ({"tbody", "thead", "caption"}, {"table"}),
-    "thead": ({"caption"}, {"table"}), "body": ({"head"}, set()),
+    "td": ({"td", "th", "caption", "colgroup"}, {"table"}), "th": ({"td", "th", "caption", "colgroup"}, {"table"}),
+    "tr": ({"tr", "caption", "colgroup"}, {"table"}),
+    "tbody": ({"tbody", "thead", "tfoot", "caption", "colgroup"}, {"table"}),
+    "tfoot": ({"tbody", "thead", "caption", "colgroup"}, {"table"}), "thead": ({"caption", "colgroup"}, {"table"}),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"optgroup", "option"}, {"select"}),
 }
 #: Content of a table outside its cells is shown before the table.
 TABLE_FRAME = {"table", "tbody", "thead", "tfoot", "tr"}
@@ -39,10 +45,26 @@ MAX_NESTED_TABLES = 8
 
 
 class Node:
-    __slots__ = ("tag", "children", "hidden", "start")
-
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1):
-        self.tag, self.children, self.hidden, self.start = tag, [], hidden, start
+    __slots__ = ("tag", "children", "hidden", "start", "flags")
+
+    def __init__(self, tag: str, hidden: bool = False, start: int = 1, flags: frozenset[str] = frozenset()):
+        self.tag, self.children, self.hidden, self.start, self.flags = tag, [], hidden, start, flags
+
+    def shown(self) -> list[Node | str]:
+        """Children that a browser shows: a closed selection list has only its chosen option."""
+        if self.tag in DRAWING:
+            return [c for c in self.children if isinstance(c, Node)]
+        if self.tag != "select" or "multiple" in self.flags:
+            return self.children
+        options, todo = [], [self]
+        while todo:
+            node = todo.pop()
+            if node.tag == "option":
+                options.append(node)
+            else:
+                todo.extend(c for c in reversed(node.children) if isinstance(c, Node))
+        chosen = [o for o in options if "selected" in o.flags][-1:]
+        return chosen or [o for o in options if "disabled" not in o.flags][:1]
 
 
 class TreeBuilder(HTMLParser):
@@ -77,17 +99,23 @@ class TreeBuilder(HTMLParser):
         parent.children.append(child)
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_PARTS and self.open[-1].tag == "head":
+            self._close_through({"head"}, set())
         if tag in BLOCK:
             self._close_through({"p"}, PARAGRAPH_SCOPE)
         if tag in IMPLIED_ENDS:
             self._close_through(*IMPLIED_ENDS[tag])
+        if tag in ("td", "th") and self.open[-1].tag in TABLE_FRAME - {"tr"}:
+            self.handle_starttag("tr", [])
         hidden, start = tag in HIDDEN, 1
         for name, value in attrs:
             if name == "hidden" or name == "style" and value and INVISIBLE_STYLE.search(value):
                 hidden = True
             elif name == "start" and tag == "ol" and value and re.fullmatch(r"\s*-?\d{1,9}\s*", value):
                 start = int(value)
-        node = Node(tag, hidden, start)
+        node = Node(tag, hidden, start, frozenset(name for name, _ in attrs) if tag in ("select", "option") else frozenset())
+        if tag in ("text", "option"):
+            node.children.append(" ")
         self._add(node, tag)
         if tag not in VOID:
             self.open.append(node)
@@ -106,6 +134,8 @@ class TreeBuilder(HTMLParser):
             self._close_through({tag}, scope)
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip():
+            self._close_through({"head"}, set())
         self._add(data)
 
 
@@ -221,7 +251,7 @@ def render(root: Node, depth: int = 0) -> str:
             if lists and lists[-1] is not None:
                 page.marker = f"{lists[-1]}. "
                 lists[-1] += 1
-        todo.extend((child, False) for child in reversed(node.children))
+        todo.extend((child, False) for child in reversed(node.shown()))
     page.end_line()
     return "\n".join(page.lines)
 
@@ -236,7 +266,7 @@ def _plain(node: Node) -> str:
         elif node.tag == "br":
             parts.append("\n")
         elif not node.hidden:
-            todo.extend(reversed(node.children))
+            todo.extend(reversed(node.shown()))
     return "".join(parts)
 
 
