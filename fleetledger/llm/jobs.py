@@ -22,6 +22,7 @@ from fleetledger.llm.near_duplicates import find_near_duplicates
 from fleetledger.llm.quality_classifier import learn_quality, quality_score
 from fleetledger.llm.quality_rules import apply_quality_rules
 from fleetledger.llm.repeated_passages import remove_repeated_passages
+from fleetledger.llm.source_divergence import audit_sources
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -95,3 +96,8 @@ def document_rules(spark: SparkSession, location: str) -> DataFrame:
     rules = apply_quality_rules(_read(spark, location, "documents"))
     return rules.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                         "kept", "distance")
+
+
+def source_distances(spark: SparkSession, location: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that are typical of each."""
+    return audit_sources(_read(spark, location, "documents"))
