@@ -23,8 +23,10 @@ from fleetledger.llm.quality_classifier import learn_quality, quality_score
 from fleetledger.llm.quality_rules import apply_quality_rules
 from fleetledger.llm.repeated_passages import remove_repeated_passages
 from fleetledger.llm.source_divergence import audit_sources
+from fleetledger.llm.token_alignment import align_tokenizers
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -101,3 +103,13 @@ def document_rules(spark: SparkSession, location: str) -> DataFrame:
 def source_distances(spark: SparkSession, location: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms that are typical of each."""
     return audit_sources(_read(spark, location, "documents"))
+
+
+def token_alignment(spark: SparkSession, location: str, vocabulary: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model match in each document.
+
+    ``vocabulary`` is the folder of both files; TOKENIZER_DIR by default.
+    """
+    folder = vocabulary or os.environ["TOKENIZER_DIR"]
+    found, _ = align_tokenizers(_read(spark, location, "documents"), *(os.path.join(folder, name) for name in ALIGNED_FILES))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
