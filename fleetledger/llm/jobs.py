@@ -17,6 +17,7 @@ from fleetledger.llm.html_text import visible_text
 from fleetledger.llm.labelled import is_held_out
 from fleetledger.llm.language_id import identify_language, learn_languages
 from fleetledger.llm.line_dedup import remove_boilerplate_lines
+from fleetledger.llm.metadata_shards import shard_by_metadata
 from fleetledger.llm.mixing import mix_to_weights
 from fleetledger.llm.near_duplicates import find_near_duplicates
 from fleetledger.llm.quality_classifier import learn_quality, quality_score
@@ -113,3 +114,9 @@ def token_alignment(spark: SparkSession, location: str, vocabulary: str | None =
     folder = vocabulary or os.environ["TOKENIZER_DIR"]
     found, _ = align_tokenizers(_read(spark, location, "documents"), *(os.path.join(folder, name) for name in ALIGNED_FILES))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_shards(spark: SparkSession, location: str) -> DataFrame:
+    """Sixteen shards of near equal bytes, each of documents with similar language, source and size."""
+    return shard_by_metadata(_read(spark, location, "documents"), shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
