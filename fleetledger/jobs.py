@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from fleetledger.config import DEFAULT, Settings
 from fleetledger.operators import balance as bal
+from fleetledger.operators import benchmark_sources as bs
 from fleetledger.operators import earlier_cost as ec
+from fleetledger.operators import lane_order as lo
+from fleetledger.operators import order_history as oh
 from fleetledger.operators import orders as od
 from fleetledger.operators import quality as qa
 from fleetledger.operators import rates as rt
@@ -109,6 +112,20 @@ def lane_benchmark_rates(spark: SparkSession, location: str, cfg: Settings = DEF
     return _published(spark, rt.lane_benchmark_rates(lines, classes), "lane_benchmark_rates", output)
 
 
+def ordered_lane_rates(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                       output: str | None = None) -> DataFrame:
+    """Lane rates numbered in reading order; writes them and, beside them, the orders behind each rate."""
+    from fleetledger.sources.storage import publish_table, read_published, shared_folder
+
+    root = output or shared_folder(spark, "ordered-lane-rates")
+    lines, classes = rt.rate_inputs(_t(spark, location), cfg)
+    ordered = lo.ordered_lane_rates(rt.lane_benchmark_rates(lines, classes))
+    lo.publish_in_order(ordered, f"{root}/rates")
+    rates = read_published(spark, f"{root}/rates", ordered)
+    publish_table(lo.orders_behind_rates(rates, lines, classes), f"{root}/orders")
+    return rates
+
+
 def _route_month_rates(spark: SparkSession, location: str, cfg: Settings) -> DataFrame:
     t = _t(spark, location)
     lines, classes = rt.rate_inputs(t, cfg)
@@ -266,6 +283,13 @@ def fleet_handbacks(spark: SparkSession, location: str, cfg: Settings = DEFAULT)
     return tl.fleet_handbacks(h.timeline, h.status)
 
 
+def order_state_history(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                        output: str | None = None) -> DataFrame:
+    """Dated versions of every order: carrier, amount, currency and truck per period, written as a table."""
+    t = _t(spark, location)
+    return _published(spark, oh.order_state_history(t.change_header, t.change_position, cfg), "order_state_history", output)
+
+
 def net_amount_changes(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
     """Net amount changes parsed from audit text and converted to euros."""
     return ec.net_amount_changes(tl.audit_changes(_t(spark, location), cfg), cfg)
@@ -403,6 +427,24 @@ def balance_quantiles_approx(spark: SparkSession, location: str, cfg: Settings =
     return rp.balance_quantiles_approx(_enriched(spark, location, cfg))
 
 
+def balance_by_benchmark_source(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                                output: str | None = None) -> DataFrame:
+    """Orders and balance per benchmark source and category; publishes the source dimension for the reports."""
+    sources = _published(spark, bs.source_dimension(spark), "benchmark_sources", output)
+    return bs.balance_by_benchmark_source(bal.Balance(_t(spark, location), cfg).balance, sources)
+
+
+def benchmark_source_agreement(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """How far benchmarks of the same order lie apart, per pair of sources."""
+    return bs.benchmark_source_agreement(bal.Balance(_t(spark, location), cfg).balance)
+
+
+def missing_benchmark_causes(spark: SparkSession, location: str, cfg: Settings = DEFAULT) -> DataFrame:
+    """Why fleet orders lack a comparison, with the nearest month their route was priced in."""
+    b = bal.Balance(_t(spark, location), cfg)
+    return bs.missing_benchmark_causes(b.balance, b.rates)
+
+
 # Data quality
 
 def audit_change_volume(spark: SparkSession, location: str) -> DataFrame:
@@ -445,6 +487,15 @@ def fleet_balance_batch_run(spark: SparkSession, location: str, cfg: Settings =
     return run(spark, location, output_location or shared_folder(spark, "balance-run"), cfg)
 
 
+def reporting_model_export(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
+                           root: str | None = None) -> DataFrame:
+    """Publish the order fact and its five tables as one set of CSV files; returns the link report."""
+    from fleetledger.plans.model_export import reporting_model_export as export
+    from fleetledger.sources.storage import shared_folder
+
+    return export(_t(spark, location), root or shared_folder(spark, "reporting-model"), cfg)
+
+
 def order_balance_upsert(spark: SparkSession, location: str, cfg: Settings = DEFAULT,
                          root: str | None = None) -> DataFrame:
     """Keep the published balance fact current from the input rows added since the last run."""

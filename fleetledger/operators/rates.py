@@ -124,13 +124,6 @@ def lane_benchmark_rates(lines: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def sort_rates(rates: DataFrame) -> DataFrame:
-    """Presentation order of the lane table (a total order over its group keys)."""
-    return rates.orderBy(*[F.col(c).asc_nulls_last() for c in
-                           ["source_location_id", "destination_location_id", "ship_month",
-                            "unloading_stop_count", "source_location_name", "destination_location_name"]])
-
-
 def route_month_rates(lines: DataFrame, classes: DataFrame, routes: DataFrame) -> DataFrame:
     """The benchmark table: per route and month, mean spot and non-spot euro charge.
 

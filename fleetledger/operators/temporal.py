@@ -104,3 +104,26 @@ def ordered_scan(df: DataFrame, key: str, ts: str, carry: str | None, bucket_sec
 def flag(cond: Column) -> Column:
     """Boolean condition as a 0/1 integer; NULL counts as 0."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+
+def carry_forward(df: DataFrame, key: str, ts: str, columns: list[str], bucket_seconds: int) -> DataFrame:
+    """Replace each of ``columns`` by its last non-NULL value at or before the row, and drop rows that change none.
+
+    ``ts`` is unique within a key.  Rows are scanned inside ``(key, time
+    slot)``; a summary with one row per key and slot hands each slot the
+    values that earlier ones end with.
+    """
+    rows = df.withColumn("_bucket", F.floor(epoch_seconds(F.col(ts)) / F.lit(bucket_seconds)))
+    within = Window.partitionBy(key, "_bucket").orderBy(ts)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = rows.groupBy(key, "_bucket").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(ts))).alias(c) for c in columns])
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(key, "_bucket", F.struct(*[F.last(c, ignorenulls=True).over(earlier).alias(c) for c in columns])
+                             .alias("_before"))
+    rows = rows.select("*", F.struct(*[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in columns]).alias("_inside"))
+    state = F.struct(*[F.coalesce(F.col(f"_inside.{c}"), F.col(f"_before.{c}")).alias(c) for c in columns])
+    filled = rows.join(summary, [key, "_bucket"]).withColumn("_state", state)
+    previous = F.coalesce(F.lag("_state").over(within), F.col("_before"))
+    changed = filled.withColumn("_previous", previous).where(~F.col("_state").eqNullSafe(F.col("_previous")))
+    return changed.select(*[c for c in df.columns if c not in columns], *[F.col(f"_state.{c}").alias(c) for c in columns])

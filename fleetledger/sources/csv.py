@@ -31,6 +31,11 @@ def write_dimension_csv(df: DataFrame, path: str) -> None:
     marked.coalesce(1).write.mode("overwrite").options(**_OPTIONS).csv(path)
 
 
+def write_table_csv(df: DataFrame, path: str) -> None:
+    """A table of any size as UTF-8 CSV files without a byte-order mark, each with a header row."""
+    df.write.options(**_OPTIONS).csv(path)
+
+
 def read_dimension_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).options(**_OPTIONS)
             .option("nullValue", "\u0000").option("mode", "FAILFAST").option("enforceSchema", "false")
