@@ -445,6 +445,14 @@ def missing_benchmark_causes(spark: SparkSession, location: str, cfg: Settings =
     return bs.missing_benchmark_causes(b.balance, b.rates)
 
 
+def outside_price_model(spark: SparkSession, location: str, cfg: Settings = DEFAULT, root: str | None = None) -> DataFrame:
+    """Learn what outside carriers charge; stores the model and estimates for orders without a comparison."""
+    from fleetledger.plans.price_model import outside_price_model as learn
+    from fleetledger.sources.storage import shared_folder
+
+    return learn(_t(spark, location), root or shared_folder(spark, "price-model"), cfg)
+
+
 # Data quality
 
 def audit_change_volume(spark: SparkSession, location: str) -> DataFrame:
@@ -579,3 +587,13 @@ def stream_earlier_assigned_cost(spark: SparkSession, location: str, cfg: Settin
     sources = {name: table_path(location, name) for name in STREAMED}
     return run(spark, sources, t.transport_orders, t.carrier_master, root or shared_folder(spark, "earlier-stream"),
                cfg)
+
+
+def charge_intake(spark: SparkSession, location: str, cfg: Settings = DEFAULT, root: str | None = None) -> DataFrame:
+    """Charge lines landed from a stream, priced in euros or set aside until they can be."""
+    from fleetledger.sources.storage import shared_folder
+    from fleetledger.sources.tables import table_path
+    from fleetledger.streaming.charge_intake import charge_intake as run
+
+    return run(spark, table_path(location, "freight_order_charges"), table_path(location, "transport_orders"),
+               root or shared_folder(spark, "charge-intake"), cfg)

@@ -8,12 +8,14 @@ the published table, so a job may be stopped at any point.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.config import Settings
 from fleetledger.sources.storage import layer_complete, list_folders, path_exists
 from fleetledger.sources.tables import scan_table
 
@@ -36,6 +38,15 @@ class AppliedInput:
     def before(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self._before}/{name}")
 
+    def keep_settings(self, cfg: Settings) -> tuple[bool, dt.date | None]:
+        """Store this run's settings; returns whether all but ``as_of`` are those of the run before, and its ``as_of``."""
+        others = repr(cfg.with_as_of(dt.date.min))
+        self.keep("settings", self.spark.createDataFrame([(others, cfg.as_of)], "others string, as_of date").coalesce(1))
+        if not (self.has_before and layer_complete(self.spark, f"{self._before}/settings")):
+            return False, None
+        before = self.before("settings").first()
+        return before.others == others, before.as_of
+
     def finish(self) -> None:
         self.keep("finished", self.spark.range(1))
 

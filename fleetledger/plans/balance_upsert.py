@@ -15,7 +15,8 @@ touched orders from what changed in those inputs:
 
 Only the touched orders are recomputed, and only the month partitions that
 hold or held them are rewritten.  A replaced or removed file, changed routes
-or carriers, or an unfinished earlier run rebuild the fact.
+or carriers, other settings or an unfinished earlier run rebuild the fact.
+A moved as-of date only acts through the rates.
 """
 
 from __future__ import annotations
@@ -74,8 +75,9 @@ def order_balance_upsert(spark: SparkSession, location: str, root: str, cfg: Set
     no_orders = spark.createDataFrame([], TABLE_SCHEMAS["transport_orders"])
     like = Balance(tables.replace(transport_orders=no_orders), cfg, rates=rates).balance
 
+    same_settings, _ = applied.keep_settings(cfg)
     new = None
-    if applied.has_before and layer_complete(spark, fact) and all(
+    if same_settings and layer_complete(spark, fact) and all(
             changed_rows(now, applied.before(name)).isEmpty() for name, now in dimensions.items()):
         new = added_rows(spark, location, files, applied.before("files"), WATCHED)
     if new is None:

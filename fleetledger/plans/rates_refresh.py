@@ -10,7 +10,9 @@ routes.  Each run finds the touched months from what changed in the input:
 
 Only the touched months are recomputed (the month filter reaches the
 orders scan) and replaced in the month-partitioned table.  A replaced or
-removed file, changed routes or an unfinished earlier run rebuild it.
+removed file, changed routes, other settings or an unfinished earlier run
+rebuild it.  Where only the as-of date moved, the months that it passed are
+touched.
 """
 
 from __future__ import annotations
@@ -46,6 +48,12 @@ def _month_filter(months: list[str]) -> F.Column:
     return cond
 
 
+def _months_passed(before: dt.date, now: dt.date) -> set[str]:
+    """Months with a day from the earlier date up to, but without, the later one."""
+    first, last = sorted((before, now))
+    return {(first + dt.timedelta(days=i)).isoformat()[:7] for i in range((last - first).days)}
+
+
 def _touched_months(orders: DataFrame, before: DataFrame, new: dict[str, DataFrame]) -> list[str]:
     charges, log = (new[name] for name in WATCHED)
     touched = (changed_rows(orders, before).select("year_month")
@@ -67,12 +75,14 @@ def rates_incremental_refresh(spark: SparkSession, location: str, root: str, cfg
     orders = applied.keep("orders", _order_months(tables.transport_orders))
     routes = applied.keep("routes", tables.routes)
 
+    same_settings, as_of = applied.keep_settings(cfg)
+
     new = None
-    if applied.has_before and layer_complete(spark, published) and changed_rows(routes, applied.before("routes")).isEmpty():
+    if same_settings and layer_complete(spark, published) and changed_rows(routes, applied.before("routes")).isEmpty():
         new = added_rows(spark, location, files, applied.before("files"), WATCHED)
     if new is None:
         publish_table(_rates(tables, cfg), published, ["year_month"])
-    elif months := _touched_months(orders, applied.before("orders"), new):
+    elif months := sorted({*_touched_months(orders, applied.before("orders"), new), *_months_passed(as_of, cfg.as_of)}):
         scoped = tables.replace(transport_orders=tables.transport_orders.filter(_month_filter(months)))
         replace_partitions(cut_lineage(_rates(scoped, cfg)), published, "year_month", months)
     applied.finish()
