@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import re
 import struct
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +29,8 @@ ASCII_PATTERN = (r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t\n\r\f\vA-Za
 FIRST_CHARACTER = 0x4E00
 TO_CHARACTERS = {chr(b): chr(FIRST_CHARACTER + b) for b in range(256)}
 _TABLE = str.maketrans(TO_CHARACTERS)
-CACHED_PRE_TOKENS = 200_000
-BATCH_CHARACTERS = 1 << 20
+#: Pre-tokens in each half of a worker's memory, and characters of those that are remembered.
+CACHED_PRE_TOKENS, CACHED_LENGTH = 100_000, 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -81,6 +80,22 @@ def serialise_model(ranks: dict[bytes, int]) -> bytes:
     return pieces + _piece("<unk>", 0.0, unknown) + _field(2, trainer) + _field(3, normalizer)
 
 
+class _Known(dict):
+    """Packed token ids by pre-token.  When it is full, what was not used since the last time goes."""
+
+    def __init__(self, encode):
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part) or self.encode(part)
+        if len(part) <= CACHED_LENGTH:
+            if len(self) >= CACHED_PRE_TOKENS:
+                self.older = dict(self)
+                self.clear()
+            self[part] = ids
+        return ids
+
+
 class ByteBpe:
     """Encoder and decoder of one vocabulary; safe to ship to executors."""
 
@@ -92,37 +107,22 @@ class ByteBpe:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(self.ranks))
         self.split = regex.compile(self.pattern).findall
         self.split_ascii = re.compile(ASCII_PATTERN).findall if self.pattern == SPLIT_PATTERN else self.split
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self._encode_part)
         self.tokens = np.array(sorted(self.ranks, key=self.ranks.__getitem__), object)
 
     def __reduce__(self):
         return ByteBpe, (self.ranks, self.pattern)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text; a pre-token that is a vocabulary entry itself is one token."""
-        cut = [self.split_ascii(t) if t.isascii() else self.split(t) for t in texts]
-        known = self.known
-        new = list({p for parts in cut for p in parts if p not in known})
-        if len(known) + len(new) > CACHED_PRE_TOKENS:
-            known.clear()
-            new = list({p for parts in cut for p in parts})
-        raw = [p.encode() for p in new]
-        for part, token, ids in zip(new, raw, self.model.encode([as_characters(p) for p in raw], num_threads=1)):
-            whole = self.ranks.get(token)
-            ids = ids if whole is None else [whole]
-            known[part] = struct.pack(f"{len(ids)}i", *ids)
-        return [np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32) for parts in cut]
-
-    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        """As ``encode``, in batches of bounded size."""
-        batch, size = [], 0
-        for text in texts:
-            batch.append(text)
-            size += len(text)
-            if size > BATCH_CHARACTERS:
-                yield from self.encode(batch)
-                batch, size = [], 0
-        yield from self.encode(batch)
+    def _encode_part(self, part: str) -> bytes:
+        """Packed ids of a pre-token; one that is a vocabulary entry itself is one token."""
+        token = part.encode()
+        whole = self.ranks.get(token)
+        ids = self.model.encode(as_characters(token)) if whole is None else [whole]
+        return struct.pack(f"{len(ids)}i", *ids)
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text as packed 32-bit integers."""
+        return b"".join(map(self.known.__getitem__, self.split_ascii(text) if text.isascii() else self.split(text)))
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(self.tokens[ids])
@@ -161,11 +161,11 @@ def coders(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PA
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        coder = _coder(shared)
-        ids = list(coder.encode_all(t.as_py() or "" for t in texts))
-        offsets = np.zeros(len(ids) + 1, np.int32)
-        np.cumsum([len(x) for x in ids], out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+        coder, ids, ends = _coder(shared), bytearray(), [0]
+        for text in texts:
+            ids += coder.encode(text.as_py() or "")
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)]))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
