@@ -13,13 +13,15 @@ from __future__ import annotations
 import base64
 import re
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same split for texts of ASCII characters only, where it runs much faster.
@@ -31,6 +33,7 @@ TO_CHARACTERS = {chr(b): chr(FIRST_CHARACTER + b) for b in range(256)}
 _TABLE = str.maketrans(TO_CHARACTERS)
 #: Pre-tokens in each half of a worker's memory, and characters of those that are remembered.
 CACHED_PRE_TOKENS, CACHED_LENGTH = 100_000, 64
+RETURNED_ROWS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -176,6 +179,30 @@ def coders(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PA
     return encode, decode
 
 
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Columns ``keep`` of every row with the text's ``token_ids`` and the bytes ``decoded`` from them.
+
+    Encodes and decodes in one pass and returns few rows at a time.  Null
+    texts count as empty.
+    """
+    shared = _Shared(docs.sparkSession, ranks, pattern)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(shared)
+        for batch in batches:
+            for at in range(0, len(batch), RETURNED_ROWS):
+                part = batch.slice(at, RETURNED_ROWS)
+                ids = [np.frombuffer(coder.encode(text.as_py() or ""), np.int32) for text in part["_text"]]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], tokens, pa.array(map(coder.decode, ids), pa.binary())],
+                                                 names=[*keep, "token_ids", "decoded"])
+
+    schema = T.StructType([*(docs.schema[name] for name in keep), T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.BinaryType())])
+    return docs.select(F.col("text").alias("_text"), *keep).mapInArrow(run, schema)
+
+
 def id_digest(ids: Column) -> Column:
     """SHA-256 of the decimal ids joined by one blank."""
     return F.sha2(F.array_join(ids.cast("array<string>"), " ").cast("binary"), 256)

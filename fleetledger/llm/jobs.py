@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm.byte_bpe import coders, id_digest, read_ranks
+from fleetledger.llm.byte_bpe import encode_texts, id_digest, read_ranks
 from fleetledger.llm.embedding_dedup import find_similar_vectors
 from fleetledger.llm.html_text import visible_text
 from fleetledger.llm.labelled import is_held_out
@@ -69,10 +69,9 @@ def document_tokens(spark: SparkSession, location: str, vocabulary: str | None =
     ``vocabulary`` is the folder of the rank file; TOKENIZER_DIR by default.
     """
     folder = vocabulary or os.environ["TOKENIZER_DIR"]
-    encode, decode = coders(spark, read_ranks(os.path.join(folder, RANK_FILE)))
-    ids = _read(spark, location, "documents").select("doc_id", encode("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), id_digest(F.col("ids")).alias("ids_sha256"),
-                      F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+    tokens = encode_texts(_read(spark, location, "documents"), read_ranks(os.path.join(folder, RANK_FILE)), ["doc_id"])
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                         id_digest(F.col("token_ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
