@@ -3,7 +3,7 @@
 A tree builder supplies the end tags that HTML lets authors leave out and
 drops what a browser doesn't show.  Rendering then walks the tree: blocks
 start new lines, paragraphs and headings stand apart, lists get markers and
-indents, and table cells line up in columns.
+indents, and table cells line up in columns, also below cells that span several.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ DRAWING = {"svg", "g"}
 #: Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 BLOCK = SPACED | frozenset("html body div section article aside header footer nav main address li dt dd form "
-                           "figcaption details summary center legend caption tr td th tbody thead tfoot".split())
+                           "figcaption details dialog summary center legend caption tr td th tbody thead tfoot".split())
 #: Opening one of these tags closes the open elements named, searched up to the elements after the bar.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -42,13 +42,18 @@ PARAGRAPH_SCOPE = {"td", "th", "table", "li", "button", "caption"}
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f\v]+")
 MAX_NESTED_TABLES = 8
+#: Characters up to which cells widen their column, and up to which columns are aligned.
+WIDEST_COLUMN, WIDEST_TABLE = 60, 240
+#: The most columns and rows that browsers let a cell span.
+MOST_SPANNED = {"colspan": 1000, "rowspan": 65534}
 
 
 class Node:
-    __slots__ = ("tag", "children", "hidden", "start", "flags")
+    __slots__ = ("tag", "children", "hidden", "start", "flags", "columns", "rows")
 
     def __init__(self, tag: str, hidden: bool = False, start: int = 1, flags: frozenset[str] = frozenset()):
         self.tag, self.children, self.hidden, self.start, self.flags = tag, [], hidden, start, flags
+        self.columns = self.rows = 1
 
     def shown(self) -> list[Node | str]:
         """Children that a browser shows: a closed selection list has only its chosen option."""
@@ -67,6 +72,15 @@ class Node:
         return chosen or [o for o in options if "disabled" not in o.flags][:1]
 
 
+def _span(attrs: list, name: str) -> int:
+    """How many columns or rows a cell takes; no rows means all that are left in its group."""
+    value = next((v for k, v in attrs if k == name), None)
+    if not value or not re.fullmatch(r"\s*[0-9]{1,9}\s*", value):
+        return 1
+    most = MOST_SPANNED[name]
+    return min(int(value), most) or (most if name == "rowspan" else 1)
+
+
 class TreeBuilder(HTMLParser):
     """Builds the element tree; ``children`` hold strings and nodes."""
 
@@ -113,7 +127,11 @@ class TreeBuilder(HTMLParser):
                 hidden = True
             elif name == "start" and tag == "ol" and value and re.fullmatch(r"\s*-?\d{1,9}\s*", value):
                 start = int(value)
-        node = Node(tag, hidden, start, frozenset(name for name, _ in attrs) if tag in ("select", "option") else frozenset())
+        names = frozenset(name for name, _ in attrs)
+        hidden |= tag == "dialog" and "open" not in names
+        node = Node(tag, hidden, start, names if tag in ("select", "option") else frozenset())
+        if tag in ("td", "th"):
+            node.columns, node.rows = _span(attrs, "colspan"), _span(attrs, "rowspan")
         if tag in ("text", "option"):
             node.children.append(" ")
         self._add(node, tag)
@@ -171,33 +189,67 @@ class Page:
         self.gap, self.marker = False, ""
 
 
-def _rows(table: Node) -> list[list[Node]]:
-    """Cells of each row, through row groups; hidden rows and cells are gone."""
-    rows, todo = [], [table]
+def _rows(table: Node) -> list[list[tuple[int, Node]]]:
+    """Cells of each row with their columns, through row groups; hidden rows and cells are gone.
+
+    A cell over several columns moves the later ones on, and one over several
+    rows keeps its columns taken below, up to the end of its row group.
+    """
+    rows, taken, todo = [], {}, [table]
     while todo:
         node = todo.pop()
         if isinstance(node, str) or node.hidden:
             continue
         if node.tag == "tr":
-            rows.append([c for c in node.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden])
+            row, column = [], 0
+            below = {k: left - 1 for k, left in taken.items() if left > 1}
+            for cell in node.children:
+                if isinstance(cell, Node) and cell.tag in ("td", "th") and not cell.hidden:
+                    while column in taken:
+                        column += 1
+                    row.append((column, cell))
+                    if cell.rows > 1:
+                        below.update(dict.fromkeys(range(column, column + cell.columns), cell.rows - 1))
+                    column += cell.columns
+            rows.append(row)
+            taken = below
         elif node is table or node.tag in ("tbody", "thead", "tfoot"):
+            taken = {}
             todo.extend(reversed(node.children))
     return rows
 
 
 def _write_table(page: Page, table: Node, depth: int) -> None:
-    """Cells padded to the width of their column; a cell of several lines makes a row of several lines."""
-    rows = [[render(cell, depth + 1).split("\n") for cell in row] for row in _rows(table)]
-    widths: list[int] = []
+    """Cells start where their column does; a cell of several lines makes a row of several lines.
+
+    A cell wider than WIDEST_COLUMN doesn't widen its column, and columns that
+    would start after WIDEST_TABLE characters aren't aligned, so the text stays
+    in proportion to the page.  Such cells keep their whole text and move the
+    rest of their line.
+    """
+    rows = [[(column, cell.columns, render(cell, depth + 1).split("\n")) for column, cell in row] for row in _rows(table)]
+    widths: dict[int, int] = {}
     for row in rows:
-        widths.extend([0] * (len(row) - len(widths)))
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], *map(len, cell))
+        for column, columns, lines in row:
+            width = max(map(len, lines))
+            if columns == 1 and width <= WIDEST_COLUMN:
+                widths[column] = max(widths.get(column, 0), width)
+            else:
+                widths.setdefault(column, 0)
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column] = min(at, WIDEST_TABLE)
+        at += widths[column] + 2
     for row in rows:
-        for i in range(max(map(len, row), default=0)):
-            line = "  ".join((cell[i] if i < len(cell) else "").ljust(widths[k]) for k, cell in enumerate(row)).rstrip()
-            if line:
-                page.write_line(line)
+        for i in range(max((len(lines) for _, _, lines in row), default=0)):
+            parts, length = [], 0
+            for column, _, lines in row:
+                if i < len(lines) and lines[i]:
+                    room = max(starts[column] - length, 2 if length else 0)
+                    parts.append(" " * room + lines[i])
+                    length += len(parts[-1])
+            if parts:
+                page.write_line("".join(parts).rstrip())
 
 
 def render(root: Node, depth: int = 0) -> str:
