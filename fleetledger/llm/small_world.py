@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 NEIGHBOURS = 16
@@ -108,8 +110,8 @@ class SmallWorld:
 
 
 def range_search(graph: SmallWorld, queries: np.ndarray, least: float, beam: int = 32, audited: int = 64,
-                 recall: float = 0.97) -> tuple[np.ndarray, np.ndarray]:
-    """All (query, node) pairs with a cosine of at least ``least``.
+                 recall: float = 0.97) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All (query, node) pairs with a cosine of at least ``least``, those of up to QUERIES queries at a time.
 
     An audit compares ``audited`` queries with a full scan: their pairs and
     their closest nodes (but not where the beam is full of hits, see below).  The beam grows fourfold while the audit's recall is
@@ -118,7 +120,6 @@ def range_search(graph: SmallWorld, queries: np.ndarray, least: float, beam: int
     every node, so the widest beam does that.
     """
     n = len(graph.vectors)
-    hits: list[tuple[np.ndarray, np.ndarray]] = []
     sample = np.unique(np.linspace(0, len(queries) - 1, audited).astype(int))
     truth = queries[sample] @ graph.vectors.T
     wanted = truth >= np.minimum(least, truth.max(1, keepdims=True))
@@ -138,13 +139,12 @@ def range_search(graph: SmallWorld, queries: np.ndarray, least: float, beam: int
             part = todo[at:at + QUERIES]
             if WIDEST * beam >= n:
                 rows, nodes = np.nonzero(queries[part] @ graph.vectors.T >= least)
-                hits.append((part[rows], nodes))
+                yield part[rows], nodes
                 continue
             ids, close = graph.search(queries[part], beam)
             wider = close.min(1) >= least
             full.append(part[wider])
             rows, columns = np.nonzero((close >= least) & ~wider[:, None])
-            hits.append((part[rows], ids[rows, columns]))
+            yield part[rows], ids[rows, columns]
         todo = np.concatenate([np.zeros(0, np.int64), *full])
         beam *= 4
-    return tuple(np.concatenate(x) for x in zip(*hits)) if hits else (np.zeros(0, np.int64),) * 2
