@@ -21,8 +21,10 @@ from fleetledger.llm.textbytes import SPACE, RangeHash, byte_slices, owners, wor
 
 #: Weights of each feature family lie in a table of their own of this many rows.
 GRAMS, AFFIXES, LEXICON = 1 << 15, 1 << 14, 1 << 17
-#: Words are labelled in chains of at most this many words of one document.
+#: Words are labelled in chains of at most this many words, side by side; the chains of one document are joined.
 CHAIN = 48
+#: Chains are joined once no probability that they pass on changes by more.
+SETTLED = 1e-4
 UNKNOWN = "und"
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -78,31 +80,55 @@ class WordChain:
             out += self.weights[rows]
         return out
 
-    def marginals(self, scores: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def messages(self, scores: np.ndarray, real: np.ndarray, joined: np.ndarray | None = None) -> tuple:
         """Forward-backward on chains side by side.
 
         ``scores`` is (place, chain, language) and ``real`` marks the places
-        that hold a word, from the left.  Returns each word's probabilities
-        and the summed probabilities of neighbouring pairs.
+        that hold a word, from the left.  ``joined`` marks chains that go on
+        where the one before, a full one, ended.  Chains pass each other what
+        they know until that changes no more, so long texts are labelled as
+        one chain.  Returns local scores, forward and backward messages.
         """
-        length = len(scores)
         local = np.exp(scores - scores.max(2, keepdims=True))
         step = np.exp(self.transitions)
         ahead, behind = np.empty_like(local), np.ones_like(local)
-        ahead[0] = local[0] / local[0].sum(1, keepdims=True)
-        for t in range(1, length):
-            ahead[t] = (ahead[t - 1] @ step) * local[t]
-            ahead[t] /= ahead[t].sum(1, keepdims=True)
-        for t in range(length - 2, -1, -1):
-            back = (behind[t + 1] * local[t + 1]) @ step.T
-            behind[t] = np.where(real[t + 1][:, None], back / back.sum(1, keepdims=True), 1)
+        later = np.flatnonzero(joined) if joined is not None else np.zeros(0, np.int64)
+        entry = np.full(local.shape[1:], 1 / local.shape[2], local.dtype)
+        leave = entry.copy()
+        while True:
+            ahead[0] = entry * local[0]
+            ahead[0] /= ahead[0].sum(1, keepdims=True)
+            for t in range(1, len(local)):
+                ahead[t] = (ahead[t - 1] @ step) * local[t]
+                ahead[t] /= ahead[t].sum(1, keepdims=True)
+            behind[-1] = leave
+            for t in range(len(local) - 2, -1, -1):
+                back = (behind[t + 1] * local[t + 1]) @ step.T
+                behind[t] = np.where(real[t + 1][:, None], back / back.sum(1, keepdims=True), 1)
+            if not len(later):
+                return local, ahead, behind
+            known = ahead[-1][later - 1] @ step
+            follows = (behind[0][later] * local[0][later]) @ step.T
+            known /= known.sum(1, keepdims=True)
+            follows /= follows.sum(1, keepdims=True)
+            change = max(np.abs(known - entry[later]).max(), np.abs(follows - leave[later - 1]).max())
+            if change < SETTLED:
+                return local, ahead, behind
+            entry[later], leave[later - 1] = known, follows
+
+    def marginals(self, ahead: np.ndarray, behind: np.ndarray) -> np.ndarray:
+        """Each word's probabilities."""
         found = ahead * behind
-        found /= found.sum(2, keepdims=True)
+        return found / found.sum(2, keepdims=True)
+
+    def expected_pairs(self, local: np.ndarray, ahead: np.ndarray, behind: np.ndarray) -> np.ndarray:
+        """Summed probabilities of neighbouring labels in full chains."""
+        step = np.exp(self.transitions)
         pairs = np.zeros_like(step)
-        for t in range(1, length):
+        for t in range(1, len(local)):
             joint = ahead[t - 1][:, :, None] * step * (local[t] * behind[t])[:, None, :]
-            pairs += (joint / joint.sum((1, 2), keepdims=True))[real[t]].sum(0)
-        return found, pairs
+            pairs += (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+        return pairs
 
     def document_shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Expected share of each document's words in each language (all 0 without words)."""
@@ -116,7 +142,9 @@ class WordChain:
         scores[place, chain] = self.emissions(words)
         real = np.zeros((CHAIN, chains), bool)
         real[place, chain] = True
-        found = self.marginals(scores, real)[0][place, chain]
+        joined = np.zeros(chains, bool)
+        joined[chain[1:][(words.document[1:] == words.document[:-1]) & (place[1:] == 0)]] = True
+        found = self.marginals(*self.messages(scores, real, joined)[1:])[place, chain]
         count = np.bincount(words.document, minlength=n)
         for k in range(languages):
             shares[:, k] = np.bincount(words.document, found[:, k], n) / np.maximum(1, count)
@@ -166,7 +194,8 @@ def fit_chain(texts: list[bytes], labels: list[str], epochs: int = 6, rate: floa
             part = Words(words.gram_rows[ends[at]:ends[at + n]], ends[at:at + n] - ends[at],
                          words.single_rows[:, span], words.document[span])
             scores = model.emissions(part).reshape(-1, CHAIN, len(languages)).swapaxes(0, 1)
-            found, pairs = model.marginals(scores, np.ones(scores.shape[:2], bool))
+            local, ahead, behind = model.messages(scores, np.ones(scores.shape[:2], bool))
+            found, pairs = model.marginals(ahead, behind), model.expected_pairs(local, ahead, behind)
             error = found.swapaxes(0, 1).reshape(n, -1)
             error[np.arange(n), truth[span]] -= 1
             error /= CHAIN
@@ -184,10 +213,10 @@ def fit_chain(texts: list[bytes], labels: list[str], epochs: int = 6, rate: floa
     return model
 
 
-def learn_languages(docs: DataFrame, per_language: int = 250, fit_characters: int = 2000) -> WordChain:
-    """Fit on about ``per_language`` documents of each non-null ``lang``, up to ``fit_characters`` of each."""
+def learn_languages(docs: DataFrame, per_language: int = 250) -> WordChain:
+    """Fit on about ``per_language`` whole documents of each non-null ``lang``."""
     sample, _ = stratified_sample(docs.select("doc_id", "lang", "text").where("text is not null"), "lang", per_language)
-    rows = sample.select("lang", F.substring("text", 1, fit_characters).alias("text")).orderBy("lang", "text").collect()
+    rows = sample.select("lang", "text").orderBy("lang", "text").collect()
     return fit_chain([r["text"].encode() for r in rows], [r["lang"] for r in rows])
 
 

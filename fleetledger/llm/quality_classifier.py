@@ -43,6 +43,15 @@ class ByteConvolution:
             out += self.filters[j][data[j:j + n]]
         return out
 
+    def peaks(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Where each filter responds most in the chunk from each of ``begins``, some chunks at a time to bound memory."""
+        places = []
+        for at in range(0, len(begins), 64):
+            part = begins[at:at + 64]
+            found = self.responses(data[part[0]:part[-1] + 2 * BLOCK + WIDTH - 1])
+            places += [b + found[b - part[0]:b - part[0] + 2 * BLOCK].argmax(0) for b in part]
+        return np.stack(places)
+
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability of each document, whatever else is in ``data``."""
         pooled = np.zeros((len(offsets) - 1, 2 * FILTERS), np.float32)
@@ -98,10 +107,9 @@ def fit_convolution(texts: list[bytes], labels: np.ndarray, epochs: int = 8, rat
                 n = len(texts[i])
                 if not n:
                     continue
-                found = model.responses(data)
                 begins = np.arange(0, n, BLOCK)[:max(1, -(-n // BLOCK) - 1)]
-                peaks = np.stack([b + found[b:b + 2 * BLOCK].argmax(0) for b in begins])
-                high = found[peaks, lanes] + model.floor
+                peaks = model.peaks(data, begins)
+                high = sum(model.filters[j][data[peaks + j], lanes] for j in range(WIDTH)) + model.floor
                 rectified, best = np.maximum(high, 0), high.argmax(0)
                 pooled = np.concatenate([rectified[best, lanes], rectified.mean(0)])
                 p = 1 / (1 + np.exp(-(pooled @ model.output + values[3][0])))
@@ -123,15 +131,15 @@ def fit_convolution(texts: list[bytes], labels: np.ndarray, epochs: int = 8, rat
     return model
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 800, fit_characters: int = 2048) -> ByteConvolution:
-    """Fit on about ``per_label`` labelled texts of each class, up to ``fit_characters`` characters of each.
+def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 800) -> ByteConvolution:
+    """Fit on about ``per_label`` whole labelled texts of each class.
 
     ``labels`` has doc_id and quality (0 or 1).  The score is set to the
     share of good documents among all labelled rows.  Without labelled rows
     every document scores 0.5.
     """
     sample, counts = stratified_sample(labels.select("doc_id", "quality"), "quality", per_label)
-    chosen = docs.select("doc_id", F.substring("text", 1, fit_characters).alias("text")).join(
+    chosen = docs.select("doc_id", "text").join(
         F.broadcast(sample), "doc_id").orderBy("doc_id", "text").collect()
     model = fit_convolution([(r["text"] or "").encode() for r in chosen], np.array([r["quality"] for r in chosen]))
     if counts.get(0) and counts.get(1):
