@@ -8,6 +8,8 @@ Orders without a comparison count towards volume, not towards balances.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,7 +125,7 @@ def route_extremes(profitability: DataFrame, k: int = 10) -> DataFrame:
 def cost_deviations(f: DataFrame, share: float = 0.25) -> DataFrame:
     """Compared orders whose balance is at least ``share`` of the alternative (in absolute terms)."""
     bal, alt = F.col("cost_balance"), F.col("alternative_cost")
-    rows = f.filter(F.col("compared") & (F.abs(bal) >= F.lit(share).cast("decimal(10,6)") * F.abs(alt)))
+    rows = f.filter(F.col("compared") & (F.abs(bal) >= F.lit(Decimal(str(share))) * F.abs(alt)))
     return rows.select(
         "order_id", "route_key", "year_month", "cost_balance_source_key", "df_cost_corrected", "alternative_cost",
         "cost_balance",
@@ -142,7 +144,7 @@ def tendering_inefficiency(balance: DataFrame, rates: DataFrame) -> DataFrame:
         _zero_sum(F.when(k1 & (F.col("cost_balance") < 0), F.col("cost_balance"))).alias("takeover_loss"))
     premium = (rates.filter(F.col("avg_spot_rate_cost").isNotNull() & F.col("avg_non_spot_rate_cost").isNotNull())
                .groupBy("route_key")
-               .agg(F.avg((F.col("avg_spot_rate_cost") - F.col("avg_non_spot_rate_cost"))).cast("double")
+               .agg(F.avg((F.col("avg_spot_rate_cost") - F.col("avg_non_spot_rate_cost")).cast("double"))
                     .alias("spot_premium")))
     return per.join(premium, "route_key", "left").select(
         "route_key", "orders", (F.col("_spot") / F.col("orders")).cast("double").alias("spot_share"),
