@@ -2,7 +2,7 @@
 
 import random
 
-from fleetledger.llm.near_duplicates import find_near_duplicates
+from fleetledger.llm import near_duplicates
 
 WORDS, CROWD = 300, 200
 #: Near copies drawn with these seeds share buckets only with most of the crowd.
@@ -18,10 +18,26 @@ def near_copies(seed):
     return dict(own[:6]), dict(own[:3] + own[6:])
 
 
-def test_near_copies_are_found_in_a_crowd(spark):
+def crowded_rows(seeds):
     """All texts are made up for the test: one template with six own words each; near copies share three of them."""
     rng = random.Random(20)
-    texts = [changed(rng, f"own{i}", 6) for i in range(CROWD)] + [words for seed in SEEDS for words in near_copies(seed)]
-    rows = [(i, " ".join(words.get(at, f"w{at}") for at in range(WORDS))) for i, words in enumerate(texts)]
-    found = find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
-    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - (i >= CROWD and (i - CROWD) % 2) for i, _ in rows}
+    texts = [changed(rng, f"own{i}", 6) for i in range(CROWD)] + [words for seed in seeds for words in near_copies(seed)]
+    return [(i, " ".join(words.get(at, f"w{at}") for at in range(WORDS))) for i, words in enumerate(texts)]
+
+
+def components(spark, rows):
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    return {r["doc_id"]: r["component_id"] for r in found}
+
+
+def test_near_copies_are_found_in_a_crowd(spark):
+    rows = crowded_rows(SEEDS)
+    assert components(spark, rows) == {i: i - (i >= CROWD and (i - CROWD) % 2) for i, _ in rows}
+
+
+def test_near_copies_are_found_in_a_crowd_too_large_to_compare_in_full(spark, monkeypatch):
+    """The first two pairs share too few bands to meet again in any finer bucket."""
+    monkeypatch.setattr(near_duplicates, "OUTSIDERS", 0)
+    rows = crowded_rows((2221, 2264, *range(2000, 2030)))
+    found = components(spark, rows)
+    assert [i for i in range(CROWD, len(rows), 2) if found[i] != found[i + 1]] == []
