@@ -13,6 +13,8 @@ from fleetledger.sources.tables import Tables
 
 CHARGE_COLUMNS = ["freight_order_number", "created_timestamp", "transportation_mode", "delivery_mode",
                   "transport_mode_detail", "document_currency", "carrier_id", "charge_amount"]
+#: Audit positions that one task counts.
+ROWS_PER_TASK = 250_000
 
 
 def charge_line_quality(charges: DataFrame, orders: DataFrame, cfg: Settings) -> DataFrame:
@@ -49,15 +51,18 @@ def audit_change_volume(header: DataFrame, position: DataFrame) -> DataFrame:
 
     Counts are built from one pre-aggregation at (class, field, month,
     object, document) grain; the hottest object comes from a struct max over
-    per-object counts, never from a per-group list.
+    per-object counts, never from a per-group list.  Nearly every position is
+    a group of its own there, so partitions grow in number, not in size.
     """
     h = header.select("change_number", "object_class", "object_id",
                       F.date_format("change_date", "yyyy-MM").alias("change_month"))
     p = position.select("change_number", "field_name")
-    j = p.join(h, "change_number")
+    parts = 1 + position.count() // ROWS_PER_TASK
+    j = p.repartition(parts, "change_number").join(h.repartition(parts, "change_number"), "change_number")
     keys = ["object_class", "field_name", "change_month"]
     per_doc = j.groupBy(*keys, "object_id", "change_number").agg(F.count(F.lit(1)).alias("_n"))
-    per_obj = per_doc.groupBy(*keys, "object_id").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_docs"))
+    per_obj = per_doc.repartition(parts, *keys, "object_id").groupBy(*keys, "object_id").agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_docs"))
     # A change number belongs to one header object (repeated headers are copies),
     # so documents add up across objects.
     objs = per_obj.groupBy(*keys).agg(
