@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import keep_one_of_each_group
 from fleetledger.llm import near_duplicates
 
 WORDS, CROWD = 300, 200
@@ -41,3 +42,10 @@ def test_near_copies_are_found_in_a_crowd_too_large_to_compare_in_full(spark, mo
     rows = crowded_rows((2221, 2264, *range(2000, 2030)))
     found = components(spark, rows)
     assert [i for i in range(CROWD, len(rows), 2) if found[i] != found[i + 1]] == []
+
+
+def test_pipeline_drops_near_copies_from_a_large_crowd(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "OUTSIDERS", 0)
+    rows = crowded_rows(range(2000, 2250))
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert [r["doc_id"] for r in kept if r["doc_id"] >= CROWD and r["doc_id"] % 2] == []
