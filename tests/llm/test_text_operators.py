@@ -1,6 +1,7 @@
 """Corpus operators on small invented rows, compared with plain restatements of their rules."""
 
 import os
+import pathlib
 import random
 import re
 from collections import Counter
@@ -20,6 +21,7 @@ from fleetledger.llm.quality_classifier import learn_quality, quality_score
 from fleetledger.llm.quality_rules import apply_quality_rules
 from fleetledger.llm.repeated_passages import WINDOW, remove_repeated_passages
 from fleetledger.llm.suffix_groups import suffix_array
+from fleetledger.sources.storage import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, bucket string"
 WORDS = [a + b for a in "ba ce di fo gu ka le mi no pu".split() for b in "rt sk lm nd vw xa".split()]
@@ -140,6 +142,16 @@ def test_repeated_passages_match_a_scan(spark, no_docs):
         assert found[i]["n_removed"] == len(gone) and found[i]["n_spans"] == sum(k - 1 not in gone for k in gone)
 
 
+def test_repeated_passages_store_less_than_the_repeated_text(spark):
+    text = "".join(random.Random(8).choices("abcdefghijklmnopqrstuvwxyz ", k=300000))
+    folder = pathlib.Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.glob("stage-*"))
+    found = remove_repeated_passages(spark.createDataFrame([(1, text), (2, text), (3, "own " + text[:1000])], "doc_id long, text string"))
+    stored = sum(f.stat().st_size for stage in set(folder.glob("stage-*")) - before for f in stage.glob("*.parquet"))
+    assert 0 < stored < len(text)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found.collect()} == {1: text.encode(), 2: b"", 3: b"own "}
+
+
 def test_quality_rules_count_like_a_scan(docs, no_docs, odd_rows):
     assert apply_quality_rules(no_docs).count() == 0
     found = apply_quality_rules(docs).collect()
