@@ -36,6 +36,15 @@ def test_near_copies_are_found_in_a_crowd(spark):
     assert components(spark, rows) == {i: i - (i >= CROWD and (i - CROWD) % 2) for i, _ in rows}
 
 
+def test_near_copies_that_share_only_few_bands_are_found(spark):
+    """These two share seven bands, all at odd places; in each of them the crowd is present too."""
+    own = list(changed(random.Random(30812), "pair30812", 11).items())
+    rows = crowded_rows(())
+    for words in (dict(own[:7]), dict(own[:3] + own[7:])):
+        rows.append((len(rows), " ".join(words.get(at, f"w{at}") for at in range(WORDS))))
+    assert components(spark, rows) == {i: min(i, CROWD) for i, _ in rows}
+
+
 def test_near_copies_are_found_in_a_crowd_too_large_to_compare_in_full(spark, monkeypatch):
     """The first two pairs share too few bands to meet again in any finer bucket."""
     monkeypatch.setattr(near_duplicates, "OUTSIDERS", 0)
